@@ -19,11 +19,20 @@ from recordkit.functions.fields import split_fields, strict_int
 from recordkit.functions.fields import join_fields
 from recordkit.operators.aggregates import numeric_mean, word_count
 from recordkit.operators.joins import semi_join
-from recordkit.operators.ordering import secondary_sort, write_sharded_lines
+from recordkit.operators.ordering import (
+    secondary_sort,
+    with_shard_positions,
+    write_sharded_lines,
+)
 from recordkit.operators.projection import project_fields
 from recordkit.operators.ranking import bottom_n_per_group, top_n_per_group
 from recordkit.plans.records import ROSTER_SPEC, parse_grade_records, valid_residence_keys
-from recordkit.plans.sql import GRADE_FIELDS_CTE, fields_sql, residence_keys_cte
+from recordkit.plans.sql import (
+    GRADE_FIELDS_CTE,
+    fields_sql,
+    residence_keys_cte,
+    string_hash31_sql,
+)
 from recordkit.session import new_output_dir
 from recordkit.sources.sinks import sink_delimited
 from recordkit.sources.tables import read_table
@@ -143,29 +152,39 @@ def rejected_grade_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_grade_secondary_sort(
-    spark: SparkSession, lines: DataFrame, out: str, rejects_out: str, shards: int = 2
+def run_secondary_sort(
+    spark: SparkSession,
+    lines: DataFrame,
+    out: str,
+    rejects_out: str | None = None,
+    then_by: list[str] | tuple[str, ...] = ("score",),
+    shards: int = 2,
+    with_positions: bool = False,
 ) -> JobRun:
     """Split accepted grade lines into ``shards`` files by the reproducible id hash, each
-    ordered by student id (binary) then score; write the rejects as a Parquet table.
+    ordered by student id (binary) then ``then_by``; optionally write the rejects as a
+    Parquet table and number each row within its shard (``pos``, 1-based).
 
     Each shard is one task and one file, so ``shards`` bounds the parallelism of the
     sort: raise it for large inputs.
     """
     accepted = accepted_grade_lines(lines)
-    ordered = secondary_sort(accepted, "student_id", ["score"], n=shards)
+    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards)
+    if with_positions:
+        ordered = with_shard_positions(ordered)
     write_sharded_lines(ordered, out, ["student_id", "name", "class_name", "score_text"])
-    rejected_grade_lines(lines).write.mode("errorifexists").parquet(rejects_out)
-    result = ordered.select("line_id", "shard", "student_id", "name", "class_name",
-                            "score_text", "score")
+    if rejects_out is not None:
+        rejected_grade_lines(lines).write.mode("errorifexists").parquet(rejects_out)
+    cols = ["line_id", "shard", "student_id", "name", "class_name", "score_text", "score"]
+    result = ordered.select(*cols, *(["pos"] if with_positions else []))
     return JobRun(result, out, {"rejects": rejects_out})
 
 
 def grade_secondary_sort_job(spark: SparkSession, folder: str) -> DataFrame:
     """The two-shard secondary sort of grade lines, with a rejects table."""
     out = new_output_dir(spark, "grade_secondary_sort")
-    return run_grade_secondary_sort(
-        spark, read_table(spark, folder, "grade_lines"), out, out + "-rejects"
+    return run_secondary_sort(
+        spark, read_table(spark, folder, "grade_lines"), out, rejects_out=out + "-rejects"
     ).result
 
 
@@ -215,9 +234,10 @@ def grade_sorted_single_output(spark: SparkSession, folder: str) -> DataFrame:
     ).result
 
 
-ACCEPTED_GRADE_LINES_SQL = f"""
+GRADE_SECONDARY_SORT_SQL = f"""
 WITH {GRADE_FIELDS_CTE}
-SELECT line_id, student_id, name, class_name, score_text, score
+SELECT line_id, CAST({string_hash31_sql('student_id')} % 2 AS INTEGER) AS shard,
+       student_id, name, class_name, score_text, score
 FROM grade_parsed WHERE n_fields = 4 AND score IS NOT NULL
 """
 
