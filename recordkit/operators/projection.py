@@ -10,6 +10,18 @@ from recordkit.functions.fields import split_fields, strict_int
 FieldSpec = dict[str, tuple[int, str]]
 
 
+def with_fields(df: DataFrame, col: str, sep: str = "\t", keep: list[str] | None = None,
+                name: str = "_fields") -> DataFrame:
+    """[*keep, name]: the fields of ``col``, split once per row.
+
+    The split is produced by a one-element ``explode`` (a Generate node). Filters on the
+    fields then stay above it; over a plain projection the optimizer would substitute
+    the split into every predicate that uses it and split each line several times.
+    """
+    keep = df.columns if keep is None else list(keep)
+    return df.select(*keep, F.explode(F.array(split_fields(col, sep))).alias(name))
+
+
 def project_fields(
     df: DataFrame,
     col: str,
@@ -32,7 +44,7 @@ def project_fields(
     if on_error not in ("drop", "fail", "null"):
         raise ValueError("on_error must be 'drop', 'fail' or 'null'")
     keep = list(keep or [])
-    staged = df.select(*keep, split_fields(col, sep).alias("_fields"))
+    staged = with_fields(df, col, sep, keep)
     n = F.size("_fields")
     bad = n < min_fields if min_fields else F.lit(False)
     if exact_fields is not None:

@@ -25,7 +25,12 @@ def malformed_rows(
     df: DataFrame, col: str = "line", n: int = 4, sep: str = "\t", count_col: str = "n_fields"
 ) -> DataFrame:
     """Rows whose ``col`` does not have exactly ``n`` fields, with their field count."""
-    return df.withColumn(count_col, field_count(col, sep)).where(F.col(count_col) != n)
+    from recordkit.operators.projection import with_fields
+
+    staged = with_fields(df, col, sep, df.columns, "_fields")
+    return staged.select(*df.columns, F.size("_fields").cast("int").alias(count_col)).where(
+        F.col(count_col) != n
+    )
 
 
 def reject_reason(fields: Column, n: int = 4, value_index: int = 3) -> Column:

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from recordkit.functions.fields import field, split_fields, strict_int
+from recordkit.functions.fields import field, strict_int
 from recordkit.operators.joins import semi_join
+from recordkit.operators.projection import with_fields
 from recordkit.plans.sql import GRADE_FIELDS_CTE
 from recordkit.session import new_output_dir
 from recordkit.sources.tables import read_table
@@ -39,7 +40,7 @@ TARGET_COLUMNS = ["line_id", "student_id", "name", "class_name", "score", "writt
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    staged = lines.select("*", split_fields("line").alias("_f"))
+    staged = with_fields(lines, "line", name="_f")
     n = F.size("_f").cast("int")
     score = strict_int(field("_f", 3))
     reason = F.when(n != 4, F.lit("fields")).when(score.isNull(), F.lit("score"))

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions.fields import field as field_at
-from recordkit.functions.fields import split_fields, strict_int
-from recordkit.functions.fields import join_fields
+from recordkit.functions.fields import join_fields, strict_int
 from recordkit.operators.aggregates import numeric_mean, word_count
 from recordkit.operators.joins import semi_join
 from recordkit.operators.ordering import (
     secondary_sort,
+    shard_by_key,
     with_shard_positions,
     write_sharded_lines,
 )
-from recordkit.operators.projection import project_fields
+from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import bottom_n_per_group, top_n_per_group
 from recordkit.plans.records import ROSTER_SPEC, parse_grade_records, valid_residence_keys
 from recordkit.plans.sql import (
@@ -129,7 +129,7 @@ WHERE f[1] IN (SELECT student_id FROM residence_keys)
 def accepted_grade_lines(lines: DataFrame) -> DataFrame:
     """Grade lines with exactly four fields and a valid score, typed, with the score
     also kept as written (``score_text``, e.g. '+085')."""
-    staged = lines.select("line_id", split_fields("line").alias("_f"))
+    staged = with_fields(lines, "line", keep=["line_id"], name="_f")
     return staged.where(F.size("_f") == 4).select(
         "line_id",
         field_at("_f", 0).alias("student_id"),
@@ -142,7 +142,7 @@ def accepted_grade_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_grade_lines(lines: DataFrame) -> DataFrame:
     """[line_id, line, n_fields, reason] of grade lines the sort does not accept."""
-    staged = lines.select("line_id", "line", split_fields("line").alias("_f"))
+    staged = with_fields(lines, "line", keep=["line_id", "line"], name="_f")
     n = F.size("_f").cast("int")
     reason = F.when(n != 4, F.lit("fields")).when(
         strict_int(field_at("_f", 3)).isNull(), F.lit("score")
@@ -176,7 +176,11 @@ def run_secondary_sort(
     if rejects_out is not None:
         rejected_grade_lines(lines).write.mode("errorifexists").parquet(rejects_out)
     cols = ["line_id", "shard", "student_id", "name", "class_name", "score_text", "score"]
-    result = ordered.select(*cols, *(["pos"] if with_positions else []))
+    if with_positions:
+        result = ordered.select(*cols, "pos")
+    else:
+        # The rows do not depend on their order, so reading them needs no sort.
+        result = shard_by_key(accepted, "student_id", shards).select(*cols)
     return JobRun(result, out, {"rejects": rejects_out})
 
 
@@ -248,7 +252,7 @@ def _run_n_per_class(
     spark: SparkSession, lines: DataFrame, out: str, descending: bool, n: int = 5
 ) -> JobRun:
     observation = Observation("grade_line_checks")
-    staged = lines.select(split_fields("line").alias("_f"))
+    staged = with_fields(lines, "line", keep=[], name="_f")
     score = strict_int(field_at("_f", 3))
     valid = (F.size("_f") >= 4) & score.isNotNull()
     observed = staged.observe(

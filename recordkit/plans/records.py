@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.functions.fields import field, split_fields, strict_int
+from recordkit.functions.fields import field, strict_int
 from recordkit.functions.hashing import shard_of
 from recordkit.operators.joins import distinct_keys
-from recordkit.operators.projection import project_fields
+from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.validation import filter_well_formed, malformed_rows
 from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
@@ -54,9 +54,8 @@ def parse_grade_records(lines: DataFrame, keep: list[str] | None = None,
 
 def valid_residence_keys(residence_lines: DataFrame) -> DataFrame:
     """[student_id]: distinct first fields of residence lines with exactly four fields."""
-    parts = split_fields("line")
     return distinct_keys(
-        residence_lines.select(parts.alias("_f"))
+        with_fields(residence_lines, "line", keep=[], name="_f")
         .where(F.size("_f") == 4)
         .select(field("_f", 0).alias("student_id")),
         ["student_id"],
@@ -132,8 +131,8 @@ SELECT student_id FROM residence_keys
 
 def student_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The output shard (of two) of every student id found in a four-field grade line."""
-    lines = filter_well_formed(read_table(spark, folder, "grade_lines"), "line", 4)
-    ids = distinct_keys(lines.select(field(split_fields("line"), 0).alias("student_id")),
+    staged = with_fields(read_table(spark, folder, "grade_lines"), "line", keep=[], name="_f")
+    ids = distinct_keys(staged.where(F.size("_f") == 4).select(field("_f", 0).alias("student_id")),
                         ["student_id"])
     return ids.select("student_id", shard_of("student_id", 2).alias("shard"))
 
@@ -141,7 +140,7 @@ def student_shards(spark: SparkSession, folder: str) -> DataFrame:
 def grade_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade file: rows read, rows with the wrong field count, rows with a bad score."""
     lines = read_table(spark, folder, "grade_lines")
-    staged = lines.select("file_name", split_fields("line").alias("_f"))
+    staged = with_fields(lines, "line", keep=["file_name"], name="_f")
     n = F.size("_f")
     bad_score = (n == 4) & strict_int(field("_f", 3)).isNull()
     return staged.groupBy("file_name").agg(

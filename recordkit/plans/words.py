@@ -88,5 +88,4 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def word_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens making up at least 0.1% of all tokens, with counts estimated in one pass."""
     tokens = explode_tokens(_lines(spark, folder), "line", " ")
-    return heavy_hitters(tokens, "token", min_share=0.001, report_share=0.0005,
-                         rel_error=0.01, out_col="word", count_col="count_est")
+    return heavy_hitters(tokens, "token", min_share=0.001, out_col="word", count_col="count_est")
