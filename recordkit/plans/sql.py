@@ -1,6 +1,6 @@
-"""SQL building blocks for the reference SQL that states what the queries return.
+"""SQL building blocks for the result SQL: DuckDB statements of what the queries return.
 
-The reference SQL runs on DuckDB over the same tables registered as views under their
+The result SQL runs on DuckDB over the same tables registered as views under their
 names; the tests compare every query that has one with its result.
 """
 
