@@ -1,9 +1,9 @@
 """Semi-join: keep left rows whose key occurs in a key set built from the right side.
 
 Left duplicates survive, right duplicates never multiply rows, only left columns are
-returned. The right side is reduced to its distinct keys first. It is broadcast only
-after its size has been measured and found below a bound; beyond the bound the join is
-a shuffle join, where adaptive execution splits skewed left partitions.
+returned. The right side's distinct key set is broadcast only after its size has been
+measured and found below a bound; beyond the bound the join is a shuffle join, where
+adaptive execution splits left partitions swollen by a hot key.
 """
 
 from __future__ import annotations
@@ -45,9 +45,14 @@ def semi_join(
     at most ``max_broadcast_bytes``; ``True``/``False`` force the choice.
     """
     on = [on] if isinstance(on, str) else list(on)
-    keys = distinct_keys(right, on)
+    keys = right.select(*on)
     if broadcast is None and not right.isStreaming:
-        broadcast = key_set_bytes(keys) <= max_broadcast_bytes
+        broadcast = key_set_bytes(distinct_keys(keys, on)) <= max_broadcast_bytes
     if broadcast:
-        keys = F.broadcast(keys)
-    return left.join(keys, on=on, how="left_semi").select(*left.columns)
+        joined = left.join(F.broadcast(distinct_keys(keys, on)), on=on, how="left_semi")
+    else:
+        # Both sides reach the join straight from their shuffles, so adaptive execution
+        # can split a left partition swollen by a hot key (a semi-join ignores repeated
+        # right keys, so they need no aggregation first).
+        joined = left.join(keys, on=on, how="left_semi")
+    return joined.select(*left.columns)

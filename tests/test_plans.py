@@ -60,3 +60,38 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
     plan = plan_of(words.word_count_per_file(spark, folder()))
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
+
+
+def test_shuffled_semi_join_splits_a_hot_key(spark):
+    """A key holding a third of the left rows is split across tasks by adaptive execution."""
+    from pyspark.sql import functions as F
+
+    from recordkit.operators import semi_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        left = spark.range(300_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot"))
+            .otherwise((F.col("id") % 5000).cast("string")).alias("k"),
+            "id",
+        )
+        right = spark.range(2000).select(F.col("id").cast("string").alias("k")).union(
+            spark.createDataFrame([("hot",), ("hot",)], "k string")
+        )
+        joined = semi_join(left, right, "k", broadcast=False)
+        assert len(joined.collect()) == 100_000 + 200_000 * 2000 // 5000
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
