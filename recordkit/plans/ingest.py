@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from recordkit.functions.fields import field, strict_int
 from recordkit.operators.joins import semi_join
 from recordkit.operators.projection import with_fields
+from recordkit.operators.validation import reject_reason
 from recordkit.plans.sql import GRADE_FIELDS_CTE
 from recordkit.session import new_output_dir
 from recordkit.sources.tables import read_table
@@ -43,7 +44,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     staged = with_fields(lines, "line", name="_f")
     n = F.size("_f").cast("int")
     score = strict_int(field("_f", 3))
-    reason = F.when(n != 4, F.lit("fields")).when(score.isNull(), F.lit("score"))
+    reason = reject_reason(F.col("_f"))
     return staged.select(
         "line_id", "file_name", "line_no", "line", "written_at", "arrived_at",
         field("_f", 0).alias("student_id"), field("_f", 1).alias("name"),

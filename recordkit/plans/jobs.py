@@ -26,6 +26,7 @@ from recordkit.operators.ordering import (
 )
 from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import bottom_n_per_group, top_n_per_group
+from recordkit.operators.validation import reject_reason
 from recordkit.plans.records import ROSTER_SPEC, parse_grade_records, valid_residence_keys
 from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
@@ -143,13 +144,10 @@ def accepted_grade_lines(lines: DataFrame) -> DataFrame:
 def rejected_grade_lines(lines: DataFrame) -> DataFrame:
     """[line_id, line, n_fields, reason] of grade lines the sort does not accept."""
     staged = with_fields(lines, "line", keep=["line_id", "line"], name="_f")
-    n = F.size("_f").cast("int")
-    reason = F.when(n != 4, F.lit("fields")).when(
-        strict_int(field_at("_f", 3)).isNull(), F.lit("score")
-    )
-    return staged.select("line_id", "line", n.alias("n_fields"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return staged.select(
+        "line_id", "line", F.size("_f").cast("int").alias("n_fields"),
+        reject_reason(F.col("_f")).alias("reason"),
+    ).where(F.col("reason").isNotNull())
 
 
 def run_secondary_sort(
