@@ -12,10 +12,13 @@ Each batch
 * writes rejected lines with a reason to the quarantine table;
 * records the batch in a commit table once both writes have succeeded.
 
-A batch's rows live in ``batch=<period>`` partitions written with overwrite, so
-rerunning a batch after a failure replaces its own partial output, and a committed
-batch is skipped: a stopped load resumes after its last committed batch. The result
-equals a single load of all deliveries.
+A batch's rows live in ``batch=<period>/block=<line_id div 2^20>`` partitions; the batch
+folder is written with overwrite, so rerunning a batch after a failure replaces its own
+partial output, and a committed batch is skipped: a stopped load resumes after its last
+committed batch. Looking up earlier deliveries reads only the id blocks the batch
+touches (lines delivered together have nearby ids), so a batch costs in proportion to
+its own size rather than the table's. The result equals a single load of all
+deliveries.
 """
 
 from __future__ import annotations
@@ -53,6 +56,14 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
+# Line ids are grouped in blocks of this size; a batch reads only its blocks.
+ID_BLOCK = 1 << 20
+
+
+def _block(col: str):
+    return F.floor(F.col(col) / F.lit(ID_BLOCK)).cast("bigint").alias("block")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -80,10 +91,16 @@ def merge_batch(spark: SparkSession, batch_lines: DataFrame, period: str, target
     ).select("line_id", "_r.*", "first_arrived_at")
     existing = _read(spark, target)
     if existing is not None:
-        earlier = existing.where(F.col("batch") < period).select("line_id")
+        # Only the id blocks this batch touches are read (partition pruning).
+        blocks = [r["block"] for r in firsts.select(_block("line_id")).distinct().collect()]
+        earlier = existing.where(
+            (F.col("batch") < period) & F.col("block").isin(blocks)
+        ).select("line_id")
         seen = semi_join(earlier, firsts.select("line_id"), "line_id")
         firsts = firsts.join(seen, "line_id", "left_anti")
-    firsts.select(*TARGET_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={period}")
+    firsts.select(*TARGET_COLUMNS, _block("line_id")).write.mode("overwrite").partitionBy(
+        "block"
+    ).parquet(f"{target}/batch={period}")
     classified.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "line", "n_fields", "reason", "arrived_at"
     ).write.mode("overwrite").parquet(f"{quarantine}/batch={period}")
