@@ -71,12 +71,30 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def arrival_periods(lines: DataFrame, unit: str = "month") -> list[str]:
-    """The distinct ``arrived_at`` periods (truncated to ``unit``), oldest first; one small
-    row per period reaches the driver."""
-    period = F.date_format(F.date_trunc(unit, "arrived_at"), "'p'yyyyMMddHH")
-    rows = lines.select(period.alias("p")).distinct().orderBy("p").collect()
-    return [r["p"] for r in rows]
+def arrival_periods(lines: DataFrame, unit: str = "month") -> list[tuple[str, str, str | None]]:
+    """The ``arrived_at`` periods (truncated to ``unit``) that hold rows, oldest first, as
+    (label, start, next start or None); one small row per period reaches the driver.
+
+    Every row of a period lies in [start, next start), so a batch is selected by a plain
+    range on ``arrived_at``, which Parquet scans use to skip row groups.
+    """
+    starts = [
+        r["s"] for r in lines.select(F.date_trunc(unit, "arrived_at").cast("timestamp_ntz").alias("s"))
+        .distinct().orderBy("s").collect()
+    ]
+    ends = starts[1:] + [None]
+    return [
+        (f"p{start:%Y%m%d%H}", start.isoformat(sep=" "), end.isoformat(sep=" ") if end else None)
+        for start, end in zip(starts, ends)
+    ]
+
+
+def _arrived_between(start: str, end: str | None):
+    ts = F.col("arrived_at")
+    cond = ts >= F.lit(start).cast("timestamp_ntz")
+    if end is not None:
+        cond = cond & (ts < F.lit(end).cast("timestamp_ntz"))
+    return cond
 
 
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, period: str, target: str,
@@ -116,12 +134,11 @@ def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quara
     """Load ``lines`` in ``arrived_at`` periods of ``unit``; returns the batches loaded
     by this call (committed batches are skipped)."""
     done = committed_batches(spark, commits)
-    period_col = F.date_format(F.date_trunc(unit, "arrived_at"), "'p'yyyyMMddHH")
     loaded = []
-    for period in arrival_periods(lines, unit):
+    for period, start, end in arrival_periods(lines, unit):
         if period in done:
             continue
-        merge_batch(spark, lines.where(period_col == period), period, target, quarantine)
+        merge_batch(spark, lines.where(_arrived_between(start, end)), period, target, quarantine)
         spark.createDataFrame([(period,)], "batch string").write.mode("append").parquet(commits)
         log.info("grade ingest: committed batch %s", period)
         loaded.append(period)
