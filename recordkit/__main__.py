@@ -3,7 +3,7 @@
     python -m recordkit word-count IN OUT
     python -m recordkit numeric-mean IN OUT
     python -m recordkit semi-join LOCATIONS STUDENTS OUT
-    python -m recordkit secondary-sort IN OUT [--shards N]
+    python -m recordkit secondary-sort IN OUT [--shards N] [--files-per-shard K]
     python -m recordkit top-five IN OUT
     python -m recordkit bottom-five IN OUT
     python -m recordkit read-files IN OUT
@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--shards", type=int, default=2)
+    p.add_argument("--files-per-shard", type=int, default=1,
+                   help="sort each shard in this many parallel ranges (ordered part files)")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.job == "secondary-sort":
         jobs.run_secondary_sort(spark, _lines(spark, args.input), args.output,
-                                rejects_out=args.output + "-rejects", shards=args.shards)
+                                rejects_out=args.output + "-rejects", shards=args.shards,
+                                files_per_shard=args.files_per_shard)
     elif args.job == "top-five":
         run = jobs.run_class_top_five(spark, _lines(spark, args.input), args.output)
         print(f"rejected lines: {run.metrics.get('lines_rejected')}")

@@ -22,18 +22,27 @@ def secondary_sort(
     then_by: list[str | Column] | None = None,
     n: int = 2,
     shard_col: str = "shard",
+    files_per_shard: int = 1,
 ) -> DataFrame:
-    """Rows laid out in ``n`` partitions, partition i holding shard i, each sorted by
-    ``key`` (binary string order) then ``then_by``, all ascending.
+    """Rows laid out by shard, each shard sorted by ``key`` (binary string order) then
+    ``then_by``, all ascending.
 
-    One exchange places every key in its shard's partition; the order is a local sort,
-    so it must be the last step before a sink. With ``n=1`` the output is one global
-    order, produced by a parallel range-partitioned sort.
+    With ``files_per_shard=1`` there are ``n`` partitions and partition i holds shard i:
+    one exchange places every key in its shard's partition and a local sort orders it, so
+    each shard is one task and one output file. For large inputs, ``files_per_shard=k``
+    range-partitions on (shard, key, then_by) into ``n * k`` partitions sorted in
+    parallel; written with ``partitionBy(shard)``, each shard folder then holds ordered
+    part files whose concatenation in part-number order is the shard's order. With
+    ``n=1`` the output is one global order from a parallel range-partitioned sort. The
+    order is physical, so this must be the last step before a sink.
     """
     then_by = list(then_by or [])
     if n == 1:
         return df.withColumn(shard_col, F.lit(0)).orderBy(key, *then_by)
     sharded = shard_by_key(df, key, n, shard_col)
+    if files_per_shard > 1:
+        return sharded.repartitionByRange(n * files_per_shard, shard_col, key, *then_by) \
+            .sortWithinPartitions(shard_col, key, *then_by)
     return sharded.repartitionById(n, F.col(shard_col)).sortWithinPartitions(
         shard_col, key, *then_by
     )

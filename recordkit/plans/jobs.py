@@ -158,16 +158,22 @@ def run_secondary_sort(
     then_by: list[str] | tuple[str, ...] = ("score",),
     shards: int = 2,
     with_positions: bool = False,
+    files_per_shard: int = 1,
 ) -> JobRun:
     """Split accepted grade lines into ``shards`` files by the reproducible id hash, each
     ordered by student id (binary) then ``then_by``; optionally write the rejects as a
     Parquet table and number each row within its shard (``pos``, 1-based).
 
-    Each shard is one task and one file, so ``shards`` bounds the parallelism of the
-    sort: raise it for large inputs.
+    By default each shard is one task and one file, so ``shards`` bounds the parallelism
+    of the sort; ``files_per_shard`` > 1 sorts each shard in that many parallel ranges
+    and writes that many ordered part files per shard (positions need one file per
+    shard).
     """
+    if with_positions and files_per_shard != 1:
+        raise ValueError("positions are numbered within one file per shard")
     accepted = accepted_grade_lines(lines)
-    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards)
+    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards,
+                             files_per_shard=files_per_shard)
     if with_positions:
         ordered = with_shard_positions(ordered)
     write_sharded_lines(ordered, out, ["student_id", "name", "class_name", "score_text"])

@@ -70,3 +70,22 @@ def test_single_output_positions_follow_the_written_order(spark, tmp_path, folde
         with open(part, "rb") as fh:
             written += [line.decode("utf-8").split("\t") for line in fh.read().split(b"\n")[:-1]]
     assert [(utf8_key(r[0]), int(r[3])) for r in written] == keys
+
+
+def test_secondary_sort_in_parallel_ranges_keeps_each_shard_ordered(spark, tmp_path, folder):
+    lines = read_table(spark, folder, "grade_lines")
+    out = str(tmp_path / "ranges")
+    run = jobs.run_secondary_sort(spark, lines, out, files_per_shard=4)
+    total = 0
+    for shard in (0, 1):
+        parts = sorted(glob.glob(f"{out}/shard={shard}/part-*"))
+        assert len(parts) > 1
+        rows = []
+        for part in parts:
+            with open(part, "rb") as fh:
+                rows += [line.decode("utf-8").split("\t") for line in fh.read().split(b"\n")[:-1]]
+        keys = [(utf8_key(r[0]), int(r[3])) for r in rows]
+        assert keys == sorted(keys)
+        assert all(java_hash(r[0]) % 2 == shard for r in rows)
+        total += len(rows)
+    assert total == run.result.count()
