@@ -27,7 +27,7 @@ from recordkit.operators.ordering import (
 from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import bottom_n_per_group, top_n_per_group
 from recordkit.operators.validation import reject_reason
-from recordkit.plans.records import ROSTER_SPEC, parse_grade_records, valid_residence_keys
+from recordkit.plans.records import ROSTER_SPEC, key_rows, parse_grade_records
 from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
     fields_sql,
@@ -102,7 +102,7 @@ def run_roster_with_residence(
     tab-separated fields. The residence side may be of any size: its key set is
     broadcast only when measured small, otherwise both sides are shuffled."""
     rows = project_fields(roster, "line", ROSTER_SPEC, keep=["line_id"], on_error="null")
-    kept = semi_join(rows, valid_residence_keys(residence), "student_id")
+    kept = semi_join(rows, key_rows(residence), "student_id")
     kept = _materialize(kept, spark, "roster_with_residence")
     sink_delimited(kept, out, list(ROSTER_SPEC), strict=False)
     return JobRun(kept, out)

@@ -52,19 +52,23 @@ def parse_grade_records(lines: DataFrame, keep: list[str] | None = None,
     )
 
 
-def valid_residence_keys(residence_lines: DataFrame) -> DataFrame:
-    """[student_id]: distinct first fields of residence lines with exactly four fields."""
-    return distinct_keys(
-        with_fields(residence_lines, "line", keep=[], name="_f")
+def key_rows(lines: DataFrame) -> DataFrame:
+    """[student_id]: the first field of every line with exactly four fields, repeats kept.
+
+    This is what a semi-join takes as its right side: the join measures the distinct
+    key set itself, and in a shuffled join raw keys let adaptive execution split hot
+    left keys (an aggregate in between would prevent it).
+    """
+    return (
+        with_fields(lines, "line", keep=[], name="_f")
         .where(F.size("_f") == 4)
-        .select(field("_f", 0).alias("student_id")),
-        ["student_id"],
+        .select(field("_f", 0).alias("student_id"))
     )
 
 
-def valid_roster_keys(roster_lines: DataFrame) -> DataFrame:
-    """[student_id]: distinct first fields of roster lines with exactly four fields."""
-    return valid_residence_keys(roster_lines)
+def valid_residence_keys(residence_lines: DataFrame) -> DataFrame:
+    """[student_id]: distinct first fields of residence lines with exactly four fields."""
+    return distinct_keys(key_rows(residence_lines), ["student_id"])
 
 
 def grade_records(spark: SparkSession, folder: str) -> DataFrame:
