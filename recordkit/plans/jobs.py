@@ -32,6 +32,7 @@ from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
     fields_sql,
     residence_keys_cte,
+    slots_sql,
     string_hash31_sql,
 )
 from recordkit.session import new_output_dir
@@ -299,21 +300,8 @@ def class_bottom_five_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_class_bottom_five(spark, lines, new_output_dir(spark, "class_bottom_five")).result
 
 
-def _slots_sql(descending: bool) -> str:
-    order = "DESC" if descending else "ASC"
-    slots = ", ".join(f"max(CASE WHEN rn = {i} THEN score END) AS s{i}" for i in range(1, 6))
-    return f"""
-WITH {GRADE_FIELDS_CTE}
-SELECT class_name, {slots}
-FROM (SELECT class_name, score,
-             row_number() OVER (PARTITION BY class_name ORDER BY score {order}) AS rn
-      FROM grade_records)
-WHERE rn <= 5 GROUP BY class_name
-"""
-
-
-CLASS_TOP_FIVE_SQL = _slots_sql(True)
-CLASS_BOTTOM_FIVE_SQL = _slots_sql(False)
+CLASS_TOP_FIVE_SQL = f"WITH {GRADE_FIELDS_CTE}\n{slots_sql('grade_records', descending=True)}"
+CLASS_BOTTOM_FIVE_SQL = f"WITH {GRADE_FIELDS_CTE}\n{slots_sql('grade_records', descending=False)}"
 
 
 # -- export -----------------------------------------------------------------------------

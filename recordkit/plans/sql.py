@@ -70,3 +70,20 @@ def string_hash31_sql(expr: str) -> str:
         "ELSE [unicode(c)] END)), "
         "lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT) & 2147483647)"
     )
+
+
+def slots_sql(source: str, value: str = "score", descending: bool = True,
+              prefix: str = "s", n: int = 5) -> str:
+    """DuckDB: per class, the ``n`` highest (or lowest) values of ``source`` in wide
+    slots ``<prefix>1..<prefix>n``, NULL where the class has fewer."""
+    order = "DESC" if descending else "ASC"
+    slots = ", ".join(
+        f"max(CASE WHEN rn = {i} THEN {value} END) AS {prefix}{i}" for i in range(1, n + 1)
+    )
+    return f"""
+SELECT class_name, {slots}
+FROM (SELECT class_name, {value},
+             row_number() OVER (PARTITION BY class_name ORDER BY {value} {order}) AS rn
+      FROM {source})
+WHERE rn <= {n}
+GROUP BY class_name"""
