@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -107,18 +108,24 @@ def merge_batch(spark: SparkSession, batch_lines: DataFrame, period: str, target
                  F.col("arrived_at")).alias("_r"),
         F.min("arrived_at").alias("first_arrived_at"),
     ).select("line_id", "_r.*", "first_arrived_at")
-    existing = _read(spark, target)
-    if existing is not None:
-        # Only the id blocks this batch touches are read (partition pruning).
-        blocks = [r["block"] for r in firsts.select(_block("line_id")).distinct().collect()]
-        earlier = existing.where(
-            (F.col("batch") < period) & F.col("block").isin(blocks)
-        ).select("line_id")
-        seen = semi_join(earlier, firsts.select("line_id"), "line_id")
-        firsts = firsts.join(seen, "line_id", "left_anti")
-    firsts.select(*TARGET_COLUMNS, _block("line_id")).write.mode("overwrite").partitionBy(
-        "block"
-    ).parquet(f"{target}/batch={period}")
+    # Used for the block list, the join's size check and the write: computed once.
+    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_rows = firsts
+        existing = _read(spark, target)
+        if existing is not None:
+            # Only the id blocks this batch touches are read (partition pruning).
+            blocks = [r["block"] for r in firsts.select(_block("line_id")).distinct().collect()]
+            earlier = existing.where(
+                (F.col("batch") < period) & F.col("block").isin(blocks)
+            ).select("line_id")
+            seen = semi_join(earlier, firsts.select("line_id"), "line_id")
+            new_rows = firsts.join(seen, "line_id", "left_anti")
+        new_rows.select(*TARGET_COLUMNS, _block("line_id")).write.mode("overwrite").partitionBy(
+            "block"
+        ).parquet(f"{target}/batch={period}")
+    finally:
+        firsts.unpersist()
     classified.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "line", "n_fields", "reason", "arrived_at"
     ).write.mode("overwrite").parquet(f"{quarantine}/batch={period}")
