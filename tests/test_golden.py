@@ -205,3 +205,10 @@ def test_sink_refuses_existing_folder_and_unsafe_values(spark, tmp_path):
     bad = spark.createDataFrame([("a\tb",)], "x string")
     with pytest.raises(Exception, match="separator or a line break"):
         sink_delimited(bad, str(tmp_path / "bad"))
+
+
+def test_missing_path_raises(spark, tmp_path):
+    with pytest.raises(Exception):
+        scan_file_bytes(spark, str(tmp_path / "no-such-folder")).collect()
+    with pytest.raises(Exception):
+        scan_file_lines(spark, str(tmp_path / "no-such-folder")).collect()
