@@ -4,6 +4,9 @@ Ranking uses ``row_number() <= n`` over a window partitioned by the group, which
 plans with a partial ``WindowGroupLimit`` before the shuffle: each task forwards at most
 ``n`` rows per group, so a group holding a third of the data still costs ``n`` rows per
 task after the map side. Ties take separate slots (not ``rank``/``dense_rank``).
+
+The wide-slot operators first count each (group, value) in a hash aggregation, which
+combines on the map side, and rank only distinct values: no task sorts raw records.
 """
 
 from __future__ import annotations
@@ -22,15 +25,42 @@ def rank_within_groups(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def n_per_group_from_counts(
+    counts: DataFrame, keys: list[str], value: str, count_col: str, n: int = 5,
+    descending: bool = True, prefix: str = "s",
+) -> DataFrame:
+    """Wide slots from (keys, value, count) rows: each group's ``n`` highest (or lowest)
+    values, a value occurring c times filling min(c, n) consecutive slots.
+
+    Only each group's ``n`` best distinct values are kept (a per-task group limit before
+    the shuffle), so the slots never need the group's records themselves.
+    """
+    v = F.col(value)
+    best = rank_within_groups(
+        counts.where(v.isNotNull()), keys, [v.desc() if descending else v.asc()], n, "_rank"
+    )
+    pairs = best.groupBy(*keys).agg(
+        F.sort_array(
+            F.collect_list(F.struct(v.alias("v"), F.col(count_col).alias("c"))),
+            asc=not descending,
+        ).alias("_pairs")
+    )
+    repeated = F.transform(
+        "_pairs", lambda p: F.array_repeat(p["v"], F.least(p["c"], F.lit(n)).cast("int"))
+    )
+    filled = pairs.select(*keys, F.slice(F.flatten(repeated), 1, n).alias("_vals"))
+    return filled.select(*keys, *[F.get("_vals", i).alias(f"{prefix}{i + 1}") for i in range(n)])
+
+
 def _n_per_group(
     df: DataFrame, keys: list[str], value: str, n: int, descending: bool, prefix: str
 ) -> DataFrame:
-    v = F.col(value)
-    ranked = rank_within_groups(
-        df.where(v.isNotNull()), keys, [v.desc() if descending else v.asc()], n, "_rank"
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_count"))
     )
-    slots = [F.max(F.when(F.col("_rank") == i, v)).alias(f"{prefix}{i}") for i in range(1, n + 1)]
-    return ranked.groupBy(*keys).agg(*slots)
+    return n_per_group_from_counts(counts, keys, value, "_count", n, descending, prefix)
 
 
 def top_n_per_group(

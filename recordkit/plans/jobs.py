@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions.fields import field as field_at
@@ -25,7 +25,7 @@ from recordkit.operators.ordering import (
     write_sharded_lines,
 )
 from recordkit.operators.projection import project_fields, with_fields
-from recordkit.operators.ranking import bottom_n_per_group, top_n_per_group
+from recordkit.operators.ranking import n_per_group_from_counts
 from recordkit.operators.validation import reject_reason
 from recordkit.plans.records import ROSTER_SPEC, key_rows, parse_grade_records
 from recordkit.plans.sql import (
@@ -256,22 +256,23 @@ FROM grade_parsed WHERE n_fields = 4 AND score IS NOT NULL
 def _run_n_per_class(
     spark: SparkSession, lines: DataFrame, out: str, descending: bool, n: int = 5
 ) -> JobRun:
-    observation = Observation("grade_line_checks")
+    """One pass over the lines counts every (class, score), with all rejected lines in
+    one group; the slots and the exact reject count both come from those counts."""
+    name = "class_top_five" if descending else "class_bottom_five"
     staged = with_fields(lines, "line", keep=[], name="_f")
     score = strict_int(field_at("_f", 3))
     valid = (F.size("_f") >= 4) & score.isNotNull()
-    observed = staged.observe(
-        observation,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(~valid).alias("lines_rejected"),
-    )
-    records = observed.where(valid).select(
-        field_at("_f", 2).alias("class_name"), score.alias("score")
-    )
-    pick = top_n_per_group if descending else bottom_n_per_group
-    slots = pick(records, ["class_name"], "score", n, "s")
-    slots = _materialize(slots, spark, "class_top_five" if descending else "class_bottom_five")
-    metrics = dict(observation.get)
+    counted = staged.select(
+        valid.alias("valid"),
+        F.when(valid, field_at("_f", 2)).alias("class_name"),
+        F.when(valid, score).alias("score"),
+    ).groupBy("valid", "class_name", "score").agg(F.count(F.lit(1)).alias("n"))
+    counted = _materialize(counted, spark, f"{name}-counts")
+    totals = {r["valid"]: r["n"] for r in counted.groupBy("valid").agg(F.sum("n").alias("n")).collect()}
+    metrics = {"lines_read": sum(totals.values()), "lines_rejected": totals.get(False, 0)}
+    slots = n_per_group_from_counts(counted.where("valid"), ["class_name"], "score", "n", n,
+                                    descending, "s")
+    slots = _materialize(slots, spark, name)
     log.info("per-class %s %d: %s", "top" if descending else "bottom", n, metrics)
     sink_delimited(slots, out, ["class_name"] + [f"s{i}" for i in range(1, n + 1)],
                    strict=False)

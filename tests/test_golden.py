@@ -212,3 +212,12 @@ def test_missing_path_raises(spark, tmp_path):
         scan_file_bytes(spark, str(tmp_path / "no-such-folder")).collect()
     with pytest.raises(Exception):
         scan_file_lines(spark, str(tmp_path / "no-such-folder")).collect()
+
+
+def test_top_five_job_reports_exact_rejects(spark, tmp_path):
+    lines = lines_df(spark, ["s1\tAl\tA\t90", "s2\tBo\tA\t90", "s3\tCy\tB\t1",
+                             "bad", "s4\tDi\tB\t5.0", None])
+    run = jobs.run_class_top_five(spark, lines, str(tmp_path / "top"))
+    assert run.metrics == {"lines_read": 6, "lines_rejected": 3}
+    assert sorted(tuple(r) for r in run.result.collect()) == [
+        ("A", 90, 90, None, None, None), ("B", 1, None, None, None, None)]
