@@ -117,3 +117,22 @@ def test_numeric_mean_matches_the_model(spark, lines):
     nums = [int(t) for s in lines for t in model_split(s, ",") if re.fullmatch(r"[0-9]+", t)]
     got = [tuple(r) for r in numeric_mean(frame(spark, lines), "line").collect()]
     assert got == ([(sum(nums), len(nums), sum(nums) // len(nums))] if nums else [])
+
+
+def model_hash(s):
+    h = 0
+    data = s.encode("utf-16-be", "surrogatepass")
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) % (1 << 32)
+    return h & 0x7FFFFFFF
+
+
+@SETTINGS
+@given(keys=st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=24),
+                     min_size=1, max_size=30))
+def test_string_hash_matches_utf16_model(spark, keys):
+    from recordkit.functions.hashing import string_hash31
+
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
+    for r in df.select("i", string_hash31("k").alias("h")).collect():
+        assert r["h"] == model_hash(keys[r["i"]])
