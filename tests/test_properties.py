@@ -136,3 +136,20 @@ def test_string_hash_matches_utf16_model(spark, keys):
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
     for r in df.select("i", string_hash31("k").alias("h")).collect():
         assert r["h"] == model_hash(keys[r["i"]])
+
+
+def test_utf8_repair_replaces_maximal_invalid_subparts(spark):
+    """Random byte strings (invented) built from bytes that start, continue or break
+    UTF-8 sequences; decoding must replace each maximal invalid subpart with one U+FFFD."""
+    import random
+
+    from recordkit.functions.text import decode_utf8
+
+    rng = random.Random(7)
+    alphabet = [0x41, 0x0A, 0x80, 0x9F, 0xA0, 0xBF, 0xC0, 0xC2, 0xDF, 0xE0, 0xE2, 0xED, 0xEF,
+                0xF0, 0xF4, 0xF5, 0xFF]
+    cases = [bytes(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+    cases += [b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82", b"\xef\xbb\xbfx"]
+    df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(cases)], "i int, b binary")
+    for r in df.select("i", decode_utf8("b").alias("s")).collect():
+        assert r["s"] == cases[r["i"]].decode("utf-8", "replace")
