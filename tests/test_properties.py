@@ -153,3 +153,20 @@ def test_utf8_repair_replaces_maximal_invalid_subparts(spark):
     df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(cases)], "i int, b binary")
     for r in df.select("i", decode_utf8("b").alias("s")).collect():
         assert r["s"] == cases[r["i"]].decode("utf-8", "replace")
+
+
+def model_lines(text):
+    if not text:
+        return []
+    body = re.sub(r"(\r\n|\r|\n)\Z", "", text)
+    return re.split(r"\r\n|\r|\n", body)
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet="a \r\n\t", max_size=12), min_size=1, max_size=30))
+def test_line_split_matches_the_model(spark, texts):
+    from recordkit.functions.text import split_lines
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    for r in df.select("i", split_lines("t").alias("lines")).collect():
+        assert r["lines"] == model_lines(texts[r["i"]])
