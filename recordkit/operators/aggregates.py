@@ -55,14 +55,17 @@ def numeric_mean(
 
 
 def sorted_values_per_group(
-    df: DataFrame, keys: list[str], value: str, ascending: bool = True, values_col: str = "values"
+    df: DataFrame, keys: list[str], value: str, ascending: bool = True, values_col: str = "values",
+    expand: bool = True,
 ) -> DataFrame:
     """Each group's values in order, duplicates kept: [*keys, values].
 
     Values are first counted per (group, value) on the map side, so the shuffle carries
     one row per distinct value, not one per record. Only the final projection expands
-    the counts into the list. A group's list must fit in one array (fewer than 2^31
-    elements).
+    the counts into the list, and a group's list must fit in one array (fewer than 2^31
+    elements). With ``expand=False`` the list stays in run-length form, an ordered array
+    of (v, n) pairs whose size is the number of distinct values, for groups too large to
+    expand.
     """
     counted = (
         df.where(F.col(value).isNotNull())
@@ -73,6 +76,8 @@ def sorted_values_per_group(
         F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))),
                      asc=ascending).alias("_pairs")
     )
+    if not expand:
+        return pairs.select(*keys, F.col("_pairs").alias(values_col))
     expanded = F.flatten(
         F.transform("_pairs", lambda p: F.array_repeat(p["v"], p["n"].cast("int")))
     )

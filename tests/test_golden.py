@@ -221,3 +221,11 @@ def test_top_five_job_reports_exact_rejects(spark, tmp_path):
     assert run.metrics == {"lines_read": 6, "lines_rejected": 3}
     assert sorted(tuple(r) for r in run.result.collect()) == [
         ("A", 90, 90, None, None, None), ("B", 1, None, None, None, None)]
+
+
+def test_sorted_values_in_run_length_form(spark):
+    records = score_records(spark)
+    runs = {r[0]: [(p["v"], p["n"]) for p in r[1]]
+            for r in sorted_values_per_group(records, ["class_name"], "score", expand=False).collect()}
+    assert runs["A"] == [(9, 1), (60, 1), (70, 2), (85, 1), (90, 1), (100, 1)]
+    assert runs["C"] == [(40, 1), (50, 1)]
