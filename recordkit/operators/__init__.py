@@ -7,7 +7,7 @@ from recordkit.operators.aggregates import (
     truncated_mean,
     word_count,
 )
-from recordkit.operators.joins import distinct_keys, semi_join
+from recordkit.operators.joins import anti_join, distinct_keys, semi_join
 from recordkit.operators.ordering import (
     secondary_sort,
     shard_by_key,
@@ -24,6 +24,7 @@ __all__ = [
     "approx_distinct",
     "approx_quantiles",
     "bottom_n_per_group",
+    "anti_join",
     "distinct_keys",
     "explode_tokens",
     "filter_numeric_tokens",

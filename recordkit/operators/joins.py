@@ -1,8 +1,8 @@
-"""Semi-join: keep left rows whose key occurs in a key set built from the right side.
+"""Semi-join and anti-join: keep left rows by whether their key occurs on the right side.
 
 Left duplicates survive, right duplicates never multiply rows, only left columns are
 returned. The right side's distinct key set is broadcast only after its size has been
-measured and found below a bound; beyond the bound the join is a shuffle join, where
+estimated and found below a bound; beyond the bound the join is a shuffle join, where
 adaptive execution splits left partitions swollen by a hot key.
 """
 
@@ -21,15 +21,36 @@ def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys).distinct()
 
 
-def key_set_bytes(keys: DataFrame) -> int:
-    """Approximate in-memory size of a distinct key set, measured with one aggregation."""
+def key_set_bytes(df: DataFrame, keys: list[str] | None = None) -> int:
+    """Approximate in-memory size of the distinct keys of ``df``.
+
+    One aggregation that shuffles a fixed-size summary per task, never the keys: the
+    number of distinct keys from a sketch, times the longest key.
+    """
+    keys = keys or df.columns
     size_expr = sum(
-        (F.coalesce(F.length(F.col(c).cast("string").cast("binary")), F.lit(0)) for c in keys.columns),
-        F.lit(0),
+        (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in keys), F.lit(0)
     )
-    row = keys.agg(F.count(F.lit(1)).alias("n"), F.sum(size_expr).alias("b")).first()
-    n, b = int(row["n"] or 0), int(row["b"] or 0)
-    return b + n * _BYTES_PER_ROW_OVERHEAD
+    row = df.agg(
+        F.approx_count_distinct(F.xxhash64(*keys), 0.02).alias("n"), F.max(size_expr).alias("b")
+    ).first()
+    return int(row["n"] or 0) * (int(row["b"] or 0) + _BYTES_PER_ROW_OVERHEAD)
+
+
+def _keep(left: DataFrame, right: DataFrame, on: list[str] | str, how: str,
+          broadcast: bool | None, max_broadcast_bytes: int) -> DataFrame:
+    on = [on] if isinstance(on, str) else list(on)
+    keys = right.select(*on)
+    if broadcast is None and not right.isStreaming:
+        broadcast = key_set_bytes(keys) <= max_broadcast_bytes
+    if broadcast:
+        joined = left.join(F.broadcast(distinct_keys(keys, on)), on=on, how=how)
+    else:
+        # Both sides reach the join straight from their shuffles, so adaptive execution
+        # can split a left partition swollen by a hot key (repeated right keys do not
+        # matter here, so they need no aggregation first).
+        joined = left.join(keys, on=on, how=how)
+    return joined.select(*[left[c] for c in left.columns])
 
 
 def semi_join(
@@ -41,18 +62,19 @@ def semi_join(
 ) -> DataFrame:
     """Left rows whose ``on`` key equals a key of ``right``, byte for byte.
 
-    ``broadcast=None`` measures the distinct key set and broadcasts it only when it is
+    ``broadcast=None`` estimates the distinct key set and broadcasts it only when it is
     at most ``max_broadcast_bytes``; ``True``/``False`` force the choice.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    keys = right.select(*on)
-    if broadcast is None and not right.isStreaming:
-        broadcast = key_set_bytes(distinct_keys(keys, on)) <= max_broadcast_bytes
-    if broadcast:
-        joined = left.join(F.broadcast(distinct_keys(keys, on)), on=on, how="left_semi")
-    else:
-        # Both sides reach the join straight from their shuffles, so adaptive execution
-        # can split a left partition swollen by a hot key (a semi-join ignores repeated
-        # right keys, so they need no aggregation first).
-        joined = left.join(keys, on=on, how="left_semi")
-    return joined.select(*left.columns)
+    return _keep(left, right, on, "left_semi", broadcast, max_broadcast_bytes)
+
+
+def anti_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str] | str,
+    broadcast: bool | None = None,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """The complement of :func:`semi_join`: left rows whose key is NULL or equals no key
+    of ``right``."""
+    return _keep(left, right, on, "left_anti", broadcast, max_broadcast_bytes)
