@@ -34,8 +34,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Everything but letters, digits and the bytes of other scripts.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 with np.errstate(over="ignore"):
     _BYTE_VALUE = mix((ASCII_LOWER.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
@@ -74,15 +76,17 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, length in bytes, first word of each text and the end) for all words.
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end, first word of each text and the end) for all words.
 
-    Words are runs of bytes other than ASCII white space; ASCII letters hash alike in
-    either case. A word never spans two texts.
+    Words are runs of bytes that aren't in ``gaps`` (ASCII white space); ASCII letters hash
+    alike in either case. A word never spans two texts.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none, none, np.zeros(len(offsets), np.int64)
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
@@ -95,7 +99,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _power_table(_POWER_BASE, len(data)), out=sums[1:])
     value = (sums[end] - sums[start]) * _power_table(_POWER_INVERSE, len(data))[start]
-    return mix(value), end - start, np.searchsorted(start, offsets)
+    return mix(value), start, end, np.searchsorted(start, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +109,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     has none.
     """
     data, offsets = flat_bytes(texts)
-    word, _, first = word_hashes(data, offsets)
+    word, _, _, first = word_hashes(data, offsets)
     n_words = np.diff(first)
     counts = np.where(n_words >= words, n_words - words + 1, np.minimum(n_words, 1))
     bounds = np.concatenate(([0], np.cumsum(counts)))

@@ -54,7 +54,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
     owner = np.repeat(np.arange(n), size)
     counts = np.bincount(owner * (len(CLASSES) + 1) + _CLASS[data], minlength=n * (len(CLASSES) + 1))
     shares = counts.reshape(n, -1)[:, :-1] / np.maximum(size, 1)[:, None]
-    word, length, first = word_hashes(data, offsets)
+    word, start, end, first = word_hashes(data, offsets)
+    length = end - start
     n_words = np.diff(first)
     some = np.maximum(n_words, 1)
     word_owner = np.repeat(np.arange(n), n_words)

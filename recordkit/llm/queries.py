@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.bpe import tokenize
 from recordkit.llm.exact_dedup import exact_duplicates
+from recordkit.llm.exact_search import top_k
+from recordkit.llm.html_text import extract_text
 from recordkit.llm.jaccard_join import jaccard_groups
+from recordkit.llm.licenses import find_licences
 from recordkit.llm.mixing import mix_sources
 from recordkit.llm.quality import score_texts
+from recordkit.llm.storage import stored
+from recordkit.llm.url_filter import host_of, judge_urls, path_of
+from recordkit.llm.warc import index_archives, read_records, with_revisits, write_archives
+from recordkit.session import new_output_dir
 from recordkit.sources.tables import read_table
 
 # Share of each language and kind of text in the mixed corpus; sources weigh alike.
@@ -84,3 +91,56 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and the one of each that stays."""
     return exact_duplicates(read_table(spark, folder, "documents"), "doc_id", "text").drop("row_key")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best matches of every twentieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_k(vectors, F.col("vec_id") % 20 == 0, "vec_id", "embedding", k=20)
+
+
+#: Sites that are blocked or allowed whatever their reputation.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """[host, bad] of pages whose document is labelled; a page's path ends with the number
+    of its document. A page is bad if the document is of low quality or toxic."""
+    number = F.regexp_extract(path_of("url"), r"^/[^/]*/(\d{1,18})", 1)
+    numbered = pages.select(host_of("url").alias("host"), number.try_cast("bigint").alias("doc_id"))
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    judged = labels.groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    return numbered.join(judged, "doc_id").select("host", "bad")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that fits, and whether the page is let through."""
+    pages = read_table(spark, folder, "pages")
+    outcomes = page_outcomes(pages, read_table(spark, folder, "labels"))
+    return judge_urls(pages, outcomes, "page_id", "url", URL_RULES)
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to archives and read back: size, digest and kind of each record."""
+    archives = new_output_dir(spark, "archives")
+    pages = read_table(spark, folder, "pages").select(
+        F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    write_archives(with_revisits(pages), archives, "2026-01-01T00:00:00Z")
+    index = stored(index_archives(spark, archives), "archive_index")
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("bigint")
+
+    return read_records(index).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return find_licences(read_table(spark, folder, "documents"), "doc_id", "text")
