@@ -130,10 +130,11 @@ def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[
             own = index.words[template]
             middle = min(max(place + len(own) // 2, 0), len(words) - 1)
             text = int(np.searchsorted(first, middle, side="right")) - 1
-            if place <= seen.get((template, text), -1):
+            done = seen.get((template, text), -1)
+            if place <= done:
                 continue
             begin = place - band
-            pad = max(0, int(first[text]) - begin)
+            pad = max(0, max(int(first[text]), done + 1) - begin)
             window = [-1] * pad + words[begin + pad:min(int(first[text + 1]), place + len(own) + band)].tolist()
             count, a, b = align(own.tolist(), window, band)
             if count >= min_coverage * len(own):
