@@ -1,24 +1,19 @@
 """Incremental load of delivered grade lines into a typed grade table keyed by line_id.
 
-Deliveries are loaded in batches of consecutive ``arrived_at`` periods, oldest first.
-Each batch
-
-* keeps the accepted lines (exactly four fields, a valid score) and, per line_id, its
-  earliest delivery in the batch;
-* merges them into the target: a line_id already in the table was delivered earlier,
-  so the table keeps its row and the re-delivery is merged away (found with a semi-join
-  of the table's ids against the batch's ids, then an anti-join); new line_ids are
-  inserted. Every line_id appears once;
-* writes rejected lines with a reason to the quarantine table;
-* records the batch in a commit table once both writes have succeeded.
-
-A batch's rows live in ``batch=<period>/block=<line_id div 2^20>`` partitions; the batch
-folder is written with overwrite, so rerunning a batch after a failure replaces its own
-partial output, and a committed batch is skipped: a stopped load resumes after its last
-committed batch. Looking up earlier deliveries reads only the id blocks the batch
-touches (lines delivered together have nearby ids), so a batch costs in proportion to
-its own size rather than the table's. The result equals a single load of all
-deliveries.
+A delivery is one file landing at one time: a pair of ``file_name`` and ``arrived_at``. Each
+call loads the deliveries that no committed batch holds, whatever order or part of a month
+they come in, one batch per arrival month. Each batch
+
+* keeps the accepted lines (exactly four fields, a valid score) and merges them into the
+  table, where every line_id keeps the row of its earliest accepted delivery;
+* writes rejected lines with a reason to the quarantine;
+* records its deliveries and the parts of the table that it wrote in the commit table, in
+  one file, once both writes have succeeded.
+
+The table is kept in blocks of line_ids. A batch reads and rewrites only the blocks that its
+lines fall into (as ``batch=<n>/block=<b>``, one file each), and readers take every block from
+the latest committed batch that wrote it. So a failed batch is never seen and its rerun
+replaces its files, and the result equals a single load of all deliveries.
 """
 
 from __future__ import annotations
@@ -28,15 +23,14 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from recordkit.functions.fields import field, strict_int
-from recordkit.operators.joins import semi_join
+from recordkit.operators.joins import anti_join, semi_join
 from recordkit.operators.projection import with_fields
 from recordkit.operators.validation import reject_reason
 from recordkit.plans.sql import GRADE_FIELDS_CTE
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import read_if_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -57,103 +51,101 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
-# Line ids are grouped in blocks of this size; a batch reads only its blocks.
+# Line ids are grouped in blocks of this size; a batch reads and writes only its blocks.
 ID_BLOCK = 1 << 20
 
+COMMIT = "batch int, file_name string, arrived_at timestamp_ntz, block bigint"
+
 
 def _block(col: str):
     return F.floor(F.col(col) / F.lit(ID_BLOCK)).cast("bigint").alias("block")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _committed(spark: SparkSession, commits: str) -> DataFrame:
+    found = read_if_exists(spark, commits)
+    return spark.createDataFrame([], COMMIT) if found is None else found
+
+
+def new_deliveries(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """[file_name, arrived_at] of the deliveries in ``lines`` that no batch has committed."""
+    return anti_join(lines.select("file_name", "arrived_at").distinct(),
+                     commits.where("block is null"), ["file_name", "arrived_at"])
+
+
+def _current_rows(spark: SparkSession, target: str, blocks: DataFrame) -> DataFrame | None:
+    """Rows of the table in ``blocks`` ([batch, block]; one row per million line_ids, so it
+    can be broadcast); the scan opens only those partitions."""
+    table = read_if_exists(spark, target)
+    if table is None:
         return None
+    return table.join(F.broadcast(blocks.where("block > -9223372036854775808")), ["batch", "block"])
+
 
+def _latest_blocks(commits: DataFrame) -> DataFrame:
+    return commits.where("block is not null").groupBy("block").agg(F.max("batch").alias("batch"))
 
-def arrival_periods(lines: DataFrame, unit: str = "month") -> list[tuple[str, str, str | None]]:
-    """The ``arrived_at`` periods (truncated to ``unit``) that hold rows, oldest first, as
-    (label, start, next start or None); one small row per period reaches the driver.
-
-    Every row of a period lies in [start, next start), so a batch is selected by a plain
-    range on ``arrived_at``, which Parquet scans use to skip row groups.
-    """
-    starts = [
-        r["s"] for r in lines.select(F.date_trunc(unit, "arrived_at").cast("timestamp_ntz").alias("s"))
-        .distinct().orderBy("s").collect()
-    ]
-    ends = starts[1:] + [None]
-    return [
-        (f"p{start:%Y%m%d%H}", start.isoformat(sep=" "), end.isoformat(sep=" ") if end else None)
-        for start, end in zip(starts, ends)
-    ]
-
-
-def _arrived_between(start: str, end: str | None):
-    ts = F.col("arrived_at")
-    cond = ts >= F.lit(start).cast("timestamp_ntz")
-    if end is not None:
-        cond = cond & (ts < F.lit(end).cast("timestamp_ntz"))
-    return cond
-
-
-def merge_batch(spark: SparkSession, batch_lines: DataFrame, period: str, target: str,
-                quarantine: str) -> None:
-    """Merge one batch of delivered lines into ``target`` and ``quarantine``."""
-    classified = _classified(batch_lines)
-    accepted = classified.where(F.col("reason").isNull())
-    firsts = accepted.groupBy("line_id").agg(
-        F.min_by(F.struct("student_id", "name", "class_name", "score", "written_at"),
-                 F.col("arrived_at")).alias("_r"),
-        F.min("arrived_at").alias("first_arrived_at"),
-    ).select("line_id", "_r.*", "first_arrived_at")
-    # Used for the block list, the join's size check and the write: computed once.
-    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+
+def merge_batch(spark: SparkSession, batch_lines: DataFrame, batch: int, target: str,
+                quarantine: str, commits: str) -> None:
+    """Merge one batch of deliveries into ``target`` and ``quarantine``, and commit it."""
+    classified = _classified(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_rows = firsts
-        existing = _read(spark, target)
+        rows = classified.where(F.col("reason").isNull()).select(
+            *TARGET_COLUMNS[:-1], F.col("arrived_at").alias("first_arrived_at"))
+        touched = rows.select(_block("line_id")).distinct()
+        latest = _latest_blocks(_committed(spark, commits))
+        existing = _current_rows(spark, target, latest.join(F.broadcast(touched), "block"))
         if existing is not None:
-            # Only the id blocks this batch touches are read (partition pruning).
-            blocks = [r["block"] for r in firsts.select(_block("line_id")).distinct().collect()]
-            earlier = existing.where(
-                (F.col("batch") < period) & F.col("block").isin(blocks)
-            ).select("line_id")
-            seen = semi_join(earlier, firsts.select("line_id"), "line_id")
-            new_rows = firsts.join(seen, "line_id", "left_anti")
-        new_rows.select(*TARGET_COLUMNS, _block("line_id")).write.mode("overwrite").partitionBy(
-            "block"
-        ).parquet(f"{target}/batch={period}")
+            rows = rows.unionByName(existing.select(*TARGET_COLUMNS))
+        merged = rows.groupBy("line_id").agg(
+            F.min_by(F.struct(*TARGET_COLUMNS[1:]), F.col("first_arrived_at")).alias("_r")
+        ).select("line_id", "_r.*", _block("line_id"))
+        merged.repartition("block").write.mode("overwrite").partitionBy("block").parquet(f"{target}/batch={batch}")
+        classified.where(F.col("reason").isNotNull()).select(
+            "line_id", "file_name", "line_no", "line", "n_fields", "reason", "arrived_at"
+        ).write.mode("overwrite").parquet(f"{quarantine}/batch={batch}")
+        done = classified.select("file_name", "arrived_at", F.lit(None).cast("bigint").alias("block")).distinct()
+        done = done.unionByName(touched, allowMissingColumns=True).select(
+            F.lit(batch).alias("batch"), "file_name", "arrived_at", "block")
+        done.coalesce(1).write.mode("append").parquet(commits)
     finally:
-        firsts.unpersist()
-    classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "line", "n_fields", "reason", "arrived_at"
-    ).write.mode("overwrite").parquet(f"{quarantine}/batch={period}")
-
-
-def committed_batches(spark: SparkSession, commits: str) -> set[str]:
-    done = _read(spark, commits)
-    return set() if done is None else {r["batch"] for r in done.select("batch").collect()}
+        classified.unpersist()
 
 
 def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quarantine: str,
-                       commits: str, unit: str = "month") -> list[str]:
-    """Load ``lines`` in ``arrived_at`` periods of ``unit``; returns the batches loaded
-    by this call (committed batches are skipped)."""
-    done = committed_batches(spark, commits)
+                       commits: str) -> list[int]:
+    """Load the deliveries of ``lines`` that aren't loaded yet; returns the batches written."""
     loaded = []
-    for period, start, end in arrival_periods(lines, unit):
-        if period in done:
-            continue
-        merge_batch(spark, lines.where(_arrived_between(start, end)), period, target, quarantine)
-        spark.createDataFrame([(period,)], "batch string").write.mode("append").parquet(commits)
-        log.info("grade ingest: committed batch %s", period)
-        loaded.append(period)
+    fresh = new_deliveries(lines, _committed(spark, commits)).persist()
+    try:
+        # One small row per month reaches the driver.
+        month = F.date_trunc("month", "arrived_at").cast("timestamp_ntz")
+        months = [r["m"] for r in fresh.select(month.alias("m")).distinct().orderBy("m").collect()]
+        for start in months:
+            last = _committed(spark, commits).agg(F.max("batch")).first()[0]
+            batch = 0 if last is None else last + 1
+            due = semi_join(lines, fresh.where(month.eqNullSafe(F.lit(start).cast("timestamp_ntz"))),
+                            ["file_name", "arrived_at"])
+            merge_batch(spark, due, batch, target, quarantine, commits)
+            log.info("grade ingest: committed batch %s", batch)
+            loaded.append(batch)
+    finally:
+        fresh.unpersist()
     return loaded
 
 
-def read_grade_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+def read_grade_table(spark: SparkSession, target: str, commits: str) -> DataFrame:
+    """The merged table as of the last committed batch."""
+    rows = _current_rows(spark, target, _latest_blocks(_committed(spark, commits)))
+    if rows is None:
+        return spark.createDataFrame([], "line_id bigint, student_id string, name string, class_name string, "
+                                         "score int, written_at timestamp_ntz, first_arrived_at timestamp_ntz")
+    return rows.select(*TARGET_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str, commits: str) -> DataFrame:
+    """Rejected lines of all committed batches."""
+    return semi_join(spark.read.parquet(quarantine), _committed(spark, commits), "batch").drop("batch")
 
 
 def grade_ingest_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +153,7 @@ def grade_ingest_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = new_output_dir(spark, "grade_ingest")
     target, quarantine, commits = f"{root}/grades", f"{root}/quarantine", f"{root}/commits"
     ingest_grade_lines(spark, read_table(spark, folder, "grade_lines"), target, quarantine, commits)
-    return read_grade_table(spark, target)
+    return read_grade_table(spark, target, commits)
 
 
 GRADE_INGEST_MERGE_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordkit.functions.fields import field, strict_int
 from recordkit.functions.hashing import shard_of
-from recordkit.operators.joins import distinct_keys
+from recordkit.operators.joins import anti_join, distinct_keys
 from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.validation import filter_well_formed, malformed_rows
 from recordkit.plans.sql import (
@@ -22,6 +22,7 @@ from recordkit.plans.sql import (
     residence_keys_cte,
     string_hash31_sql,
 )
+from recordkit.session import new_output_dir
 from recordkit.sources.tables import read_table
 
 GRADE_SPEC = {
@@ -94,12 +95,17 @@ FROM grade_parsed WHERE n_fields = 4
 """
 
 
+def store_malformed_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Write the grade lines without exactly four fields, with their field count, as a
+    table at ``out``, where they can be inspected later; returns the table."""
+    columns = ["line_id", "file_name", "line_no", "line", "n_fields"]
+    malformed_rows(lines, "line", 4).select(*columns).write.mode("errorifexists").parquet(out)
+    return lines.sparkSession.read.parquet(out)
+
+
 def grade_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejects table: grade lines without exactly four fields, with their field count."""
-    lines = read_table(spark, folder, "grade_lines")
-    return malformed_rows(lines, "line", 4).select(
-        "line_id", "file_name", "line_no", "line", "n_fields"
-    )
+    """The stored rejects: grade lines without exactly four fields."""
+    return store_malformed_lines(read_table(spark, folder, "grade_lines"), new_output_dir(spark, "grade_malformed_lines"))
 
 
 GRADE_MALFORMED_LINES_SQL = f"""
@@ -168,3 +174,19 @@ WITH {GRADE_FIELDS_CTE}
 SELECT student_id, CAST({string_hash31_sql('student_id')} % 2 AS INTEGER) AS shard
 FROM (SELECT DISTINCT student_id FROM grade_parsed WHERE n_fields = 4)
 """
+
+
+def roster_without_residence(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment lines of students without a well-formed residence line, the complement of
+    the semi-join: whose address has to be asked for."""
+    rows = project_fields(read_table(spark, folder, "roster_lines"), "line", ROSTER_SPEC, keep=["line_id"],
+                          on_error="null")
+    return anti_join(rows, key_rows(read_table(spark, folder, "residence_lines")), "student_id")
+
+
+ROSTER_WITHOUT_RESIDENCE_SQL = f"""
+WITH {residence_keys_cte()}
+SELECT line_id, f[1] AS student_id, f[2] AS name, f[3] AS course_id, f[4] AS class_name
+FROM (SELECT line_id, {fields_sql('line')} AS f FROM roster_lines)
+WHERE f[1] IS NULL OR f[1] NOT IN (SELECT student_id FROM residence_keys WHERE student_id IS NOT NULL)
+"""

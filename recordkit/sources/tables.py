@@ -7,6 +7,7 @@ delivered file line; ``doc_files`` holds whole files. Each table is one Parquet
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_TABLES = ("grade_lines", "roster_lines", "residence_lines", "word_lines", "number_lines")
@@ -19,3 +20,14 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if the path doesn't exist. Any other error, such
+    as an unreadable or damaged table, is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -85,3 +85,27 @@ def test_heavy_hitters_on_skewed_input(spark):
     assert set(got) == {w for w, c in exact.items() if c >= 0.001 * 300_000}
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.01 * exact[w]
+
+
+def test_distinct_counts_of_many_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from recordkit.operators.sketches import approx_distinct
+
+    df = spark.range(50_000).select((F.col("id") % 5000).alias("g"), F.concat(F.lit("v"), "id").alias("v"))
+    worst = approx_distinct(df, "v", ["g"]).agg(F.max(F.abs(F.col("n_distinct_est") - 10))).first()[0]
+    assert worst <= 0.5
+
+
+def test_heavy_hitters_with_more_items_than_the_sketch_tracks(spark):
+    from pyspark.sql import functions as F
+
+    from recordkit.operators.sketches import heavy_hitters
+
+    n = 400_000
+    item = F.when(F.col("id") % 4 == 0, (F.col("id") / 4 % 50).cast("int").cast("string")).otherwise(
+        F.concat(F.lit("rare"), "id"))
+    df = spark.range(n).select(item.alias("item"))
+    got = {r["item"]: r["count_est"] for r in heavy_hitters(df, "item", 0.001, tracked=100_000).collect()}
+    assert set(got) == {str(i) for i in range(50)}
+    assert all(abs(c - n / 200) <= 0.01 * n / 200 for c in got.values())
