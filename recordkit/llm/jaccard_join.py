@@ -1,11 +1,12 @@
 """N-gram Jaccard join: groups of texts whose word shingles overlap almost fully.
 
 The global order of all shingles (by hash) is cut into fragments, the same cuts for every
-text. Two linked texts differ in few shingles, so with more fragments than differences at
-least one fragment holds exactly the same shingles in both: texts meet only if they share
-a whole fragment, which a common passage or frequent words do not bring about. Texts that
-meet, directly or through others, form a family; within it the overlap of every pair is
-counted fragment by fragment and summed. No link is missed and none is estimated.
+text. Two linked texts differ in few shingles, so with more fragments than differences some
+fragments hold exactly the same shingles in both. How many there must be at least is known
+for each text: one that shares fewer with all others together, as texts with a common
+passage do, can't have a link and is set aside. The others that share a fragment, directly
+or through others, form a family; within it the overlap of every pair is counted fragment by
+fragment and summed. No link is missed and none is estimated.
 
 Equal shingle sets are joined up front and compared once. Large families are dealt out in
 tiles of bounded size, and a tile returns a spanning forest of its links, never its pairs.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +39,12 @@ class Bands:
 
     A pair belongs to the band of its larger set. ``per_hundred`` is the similarity in
     hundredths. Texts in a band of M shingles at most differ in at most
-    2 * M * (100 - s) / (100 + s) shingles if they are linked. ``spare`` more fragments
-    leave an equal one that isn't empty; the rare text with more empty fragments than
-    that registers them too.
+    2 * M * (100 - s) / (100 + s) shingles if they are linked. With ``spare``
+    more fragments, linked texts have more than ``spare`` equal ones, most of them not
+    empty; the rare text with more empty fragments than that registers them too.
     """
 
-    def __init__(self, per_hundred: int, ratio: float = 1.5):
+    def __init__(self, per_hundred: int, ratio: float = 1.5, more: float = 0.25):
         self.s = per_hundred
         self.low, self.fragments, self.spare = [1], [0], [0]
         while self.low[-1] < 1 << 31:
@@ -52,7 +54,7 @@ class Bands:
             for _ in range(20 if differences else 0):
                 n = differences + 1 + spare
                 empty = n * math.exp(-low / n)
-                spare = min(differences + 4, math.ceil(empty + 4 * math.sqrt(empty)))
+                spare = min(differences + 4, math.ceil(more * differences + empty + 4 * math.sqrt(empty)))
             self.fragments[-1] = differences + 1 + spare if differences else 0
             self.spare[-1] = spare
             self.low.append(high), self.fragments.append(0), self.spare.append(0)
@@ -82,11 +84,13 @@ def set_fingerprints(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
 
 
 def fragment_signatures(hashes: np.ndarray, bounds: np.ndarray, node: np.ndarray,
-                        bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, node) for every fragment of every set that can have partners."""
+                        bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(signature, node, need) for every fragment of every set that can have partners.
+    ``need`` is the band, times 2**32, plus the number of fragments that a linked set has
+    in common with this one at least."""
     sizes = np.diff(bounds)
     first, last = bands.of(sizes)
-    found, owner = [], []
+    found, owner, need = [], [], []
     for step in range(int((last - first).max(initial=0)) + 1):
         band = first + step
         rows = np.flatnonzero((band <= last) & (bands.fragments[np.minimum(band, last)] > 0) & (sizes > 0))
@@ -106,29 +110,17 @@ def fragment_signatures(hashes: np.ndarray, bounds: np.ndarray, node: np.ndarray
         owner.append(node[rows[own[at]]])
         filled = np.bincount(own[at], minlength=len(rows))
         spare = bands.spare[band[rows]]
-        for i in np.flatnonzero(count.astype(np.int64) - filled > spare):
+        lacking = count.astype(np.int64) - filled
+        needed = (band[rows] << 32) + 1 + spare - np.minimum(lacking, spare)
+        need.append(needed[own[at]])
+        for i in np.flatnonzero(lacking > spare):
             empty = np.setdiff1d(np.arange(int(count[i]), dtype=np.uint64), fragment[at][own[at] == i])
             found.append(mix(mix((np.uint64(band[rows[i]]) << np.uint64(40)) + empty)))
             owner.append(np.full(len(empty), node[rows[i]]))
+            need.append(np.full(len(empty), needed[i]))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(owner)
-
-
-def _meet_early(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keep each signature once in a slice: sets that meet here are tied by a signature
-    of their own, so a group of very many near copies is small when it is shuffled."""
-    order = np.lexsort((node, signature))
-    signature, node = signature[order], node[order]
-    fresh = np.ones(len(node), bool)
-    fresh[1:] = signature[1:] != signature[:-1]
-    leader = node[np.maximum.accumulate(np.where(fresh, np.arange(len(node)), 0))]
-    ties = np.unique(np.column_stack((leader, node))[leader != node], axis=0)
-    with np.errstate(over="ignore"):
-        tie = mix(mix(ties[:, 0].view(np.uint64) if len(ties) else np.zeros(0, np.uint64))
-                  + (ties[:, 1].astype(np.uint64) if len(ties) else np.zeros(0, np.uint64)))
-    return (np.concatenate((signature[fresh], tie, tie)),
-            np.concatenate((node[fresh], ties[:, 0], ties[:, 1])))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(found), np.concatenate(owner), np.concatenate(need)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int):
@@ -152,21 +144,36 @@ def _signatures(words: int, bands: Bands):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, bounds in _sets(batches, words):
             node, _ = set_fingerprints(hashes, bounds)
-            signature, owner = _meet_early(*fragment_signatures(hashes, bounds, node, bands))
+            # Copies in a slice of texts register once.
+            _, first = np.unique(node, return_index=True)
+            size = np.zeros(len(node), np.int64)
+            size[first] = np.diff(bounds)[first]
+            hashes = hashes[np.repeat(size > 0, np.diff(bounds))]
+            signature, owner, need = fragment_signatures(
+                hashes, np.concatenate(([0], np.cumsum(size))), node, bands)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signature.view(np.int64)), pa.array(owner)], ["signature", "node"])
+                [pa.array(signature.view(np.int64)), pa.array(owner), pa.array(need)], ["signature", "node", "need"])
     return run
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between consecutive rows of one signature, in rows sorted by signature."""
-    last = np.zeros((2, 0), np.int64)
-    for batch in batches:
-        rows = np.hstack((last, np.vstack((batch.column(0).to_numpy(), batch.column(1).to_numpy()))))
-        same = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
-        edges = np.unique(np.column_stack((rows[1, 1:][same], rows[1, :-1][same])), axis=0)
-        last = rows[:, -1:]
-        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by signature and node, those whose signature another node has too,
+    once each, with the node before it (its own if it is the first)."""
+    held = np.zeros((4, 0), np.int64)  # the last row waits for its successor
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            signature, node, need = (batch.column(i).to_numpy() for i in range(3))
+            rows = np.hstack((held, np.vstack((signature, node, need, node))))
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+        follows = np.append(False, rows[0, 1:] == rows[0, :-1])
+        rows[3, follows] = rows[1, :-1][follows[1:]]
+        ready = rows.shape[1] - (batch is not None)
+        shared = (rows[3] != rows[1]) | np.append(follows[1:], False)
+        found, held = rows[:, :ready][:, shared[:ready]], rows[:, ready:]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["signature", "node", "need", "previous"])
 
 
 def _members(words: int):
@@ -245,12 +252,16 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
     described = stored(keyed.mapInArrow(
         _describe(words),
         f"id {id_type}, row_key bigint, text_key bigint, n_shingles bigint, node bigint, set_key binary"), "shingle_sets")
-    edges = (
-        source.select("text").mapInArrow(_signatures(words, bands), "signature bigint, node bigint")
-        .repartition("signature").sortWithinPartitions("signature", "node")
-        .mapInArrow(_neighbours, "a bigint, b bigint")
-    )
-    families = stored(connected_components(edges, "a", "b"), "families")
+    def shared(signatures: DataFrame) -> DataFrame:
+        return signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
+            _shared, "signature bigint, node bigint, need bigint, previous bigint")
+
+    met = stored(shared(source.select("text").mapInArrow(
+        _signatures(words, bands), "signature bigint, node bigint, need bigint")), "shared_fragments")
+    able = met.groupBy("node", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need % 4294967296")
+    met = met.join(able, ["node", "need"], "left_semi").select("signature", "node", "need")
+    edges = shared(met).select("node", "previous").distinct()
+    families = stored(connected_components(edges, "node", "previous"), "families")
 
     # One text of each set that belongs to a family, with its shingles.
     wanted = described.join(families, "node", "left_semi").groupBy("set_key").agg(
