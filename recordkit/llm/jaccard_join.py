@@ -32,6 +32,8 @@ from recordkit.operators.joins import semi_join
 # Texts of one side of a tile, and shingles counted at once within a tile.
 TILE_TEXTS = 1024
 FRAGMENT_COLUMNS = 4096
+# Shingles of at most so many texts in a tile are counted pair by pair, others by matrix.
+RARE = 48
 
 
 class Bands:
@@ -158,7 +160,7 @@ def _signatures(words: int, bands: Bands):
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by signature and node, those whose signature another node has too,
-    once each, with the node before it (its own if it is the first)."""
+    once each, with the smallest node of that signature."""
     held = np.zeros((4, 0), np.int64)  # the last row waits for its successor
     for batch in chain(batches, [None]):
         rows = held
@@ -169,11 +171,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
         follows = np.append(False, rows[0, 1:] == rows[0, :-1])
-        rows[3, follows] = rows[1, :-1][follows[1:]]
+        rows[3] = rows[3, np.maximum.accumulate(np.where(follows, 0, np.arange(len(follows))))]
         ready = rows.shape[1] - (batch is not None)
         shared = (rows[3] != rows[1]) | np.append(follows[1:], False)
         found, held = rows[:, :ready][:, shared[:ready]], rows[:, ready:]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["signature", "node", "need", "previous"])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["signature", "node", "need", "least"])
 
 
 def _members(words: int):
@@ -191,13 +193,23 @@ def overlaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     n = len(bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(bounds))
     _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = times > 1
+    total = np.zeros((n, n), np.float32 if len(hashes) < 1 << 24 else np.float64)
+    few = (times[column] > 1) & (times[column] <= RARE)
+    order = np.argsort(column[few], kind="stable")
+    rare, of = column[few][order], owner[few][order]
+    for apart in range(1, RARE if len(rare) else 0):
+        same = np.flatnonzero(rare[apart:] == rare[:-apart])
+        if not len(same):
+            break
+        pair, count = np.unique(of[same] * n + of[same + apart], return_counts=True)
+        total.ravel()[pair] += count
+    total += total.T
+    shared = times > RARE
     renumbered = np.cumsum(shared) - 1
     keep = shared[column]
     owner, column = owner[keep], renumbered[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total = np.zeros((n, n), np.float32 if len(hashes) < 1 << 24 else np.float64)
     for start in range(0, int(shared.sum()), FRAGMENT_COLUMNS):
         a, b = np.searchsorted(column, (start, start + FRAGMENT_COLUMNS))
         has = np.zeros((n, min(FRAGMENT_COLUMNS, int(shared.sum()) - start)), total.dtype)
@@ -254,14 +266,14 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
         f"id {id_type}, row_key bigint, text_key bigint, n_shingles bigint, node bigint, set_key binary"), "shingle_sets")
     def shared(signatures: DataFrame) -> DataFrame:
         return signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
-            _shared, "signature bigint, node bigint, need bigint, previous bigint")
+            _shared, "signature bigint, node bigint, need bigint, least bigint")
 
     met = stored(shared(source.select("text").mapInArrow(
         _signatures(words, bands), "signature bigint, node bigint, need bigint")), "shared_fragments")
     able = met.groupBy("node", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need % 4294967296")
     met = met.join(able, ["node", "need"], "left_semi").select("signature", "node", "need")
-    edges = shared(met).select("node", "previous").distinct()
-    families = stored(connected_components(edges, "node", "previous"), "families")
+    edges = shared(met).select("node", "least").distinct()
+    families = stored(connected_components(edges, "node", "least"), "families")
 
     # One text of each set that belongs to a family, with its shingles.
     wanted = described.join(families, "node", "left_semi").groupBy("set_key").agg(
