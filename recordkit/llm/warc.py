@@ -17,6 +17,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordkit.llm.storage import stored
+
 END = "\r\n\r\n"
 HEAD_BYTES = 8192
 # Reads of neighbouring records are joined up to this size, over gaps up to the second.
@@ -43,8 +45,9 @@ def with_revisits(records: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     sized = records.withColumn("payload", F.coalesce(F.col("payload").cast("string"), F.lit(""))).withColumn(
         "payload_bytes", F.octet_length("payload").cast("bigint")).withColumn("payload_digest", base32_sha1("payload"))
     same = ["payload_digest", "payload_bytes"]
-    firsts = sized.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(*same).agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Stored, so that few repeated payloads are joined without moving the others.
+    firsts = stored(sized.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(*same).agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated_payloads")
     return sized.join(firsts, same, "left").withColumn(
         "refers_to", F.when(F.col("id") != F.col("first"), F.col("first"))).drop("first")
 
