@@ -128,10 +128,20 @@ WHERE f[1] IN (SELECT student_id FROM residence_keys)
 
 # -- secondary sort ---------------------------------------------------------------------
 
+def classified_grade_lines(lines: DataFrame) -> DataFrame:
+    """[line_id, line, _f, reason]: the fields of every grade line and why the sort does
+    not accept it (NULL if it does)."""
+    staged = with_fields(lines, "line", keep=["line_id", "line"], name="_f")
+    return staged.withColumn("reason", reject_reason(F.col("_f")))
+
+
 def accepted_grade_lines(lines: DataFrame) -> DataFrame:
     """Grade lines with exactly four fields and a valid score, typed, with the score
     also kept as written (``score_text``, e.g. '+085')."""
-    staged = with_fields(lines, "line", keep=["line_id"], name="_f")
+    return _typed_grades(with_fields(lines, "line", keep=["line_id"], name="_f"))
+
+
+def _typed_grades(staged: DataFrame) -> DataFrame:
     return staged.where(F.size("_f") == 4).select(
         "line_id",
         field_at("_f", 0).alias("student_id"),
@@ -142,15 +152,6 @@ def accepted_grade_lines(lines: DataFrame) -> DataFrame:
     ).where(F.col("score").isNotNull())
 
 
-def rejected_grade_lines(lines: DataFrame) -> DataFrame:
-    """[line_id, line, n_fields, reason] of grade lines the sort does not accept."""
-    staged = with_fields(lines, "line", keep=["line_id", "line"], name="_f")
-    return staged.select(
-        "line_id", "line", F.size("_f").cast("int").alias("n_fields"),
-        reject_reason(F.col("_f")).alias("reason"),
-    ).where(F.col("reason").isNotNull())
-
-
 def run_secondary_sort(
     spark: SparkSession,
     lines: DataFrame,
@@ -172,14 +173,18 @@ def run_secondary_sort(
     """
     if with_positions and files_per_shard != 1:
         raise ValueError("positions are numbered within one file per shard")
-    accepted = accepted_grade_lines(lines)
+    # Each line is split and judged once; the sort, the rejects and the result read that.
+    classified = _materialize(classified_grade_lines(lines), spark, "grade_lines")
+    accepted = _typed_grades(classified.where(F.col("reason").isNull()))
     ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards,
                              files_per_shard=files_per_shard)
     if with_positions:
         ordered = with_shard_positions(ordered)
     write_sharded_lines(ordered, out, ["student_id", "name", "class_name", "score_text"])
     if rejects_out is not None:
-        rejected_grade_lines(lines).write.mode("errorifexists").parquet(rejects_out)
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            "line_id", "line", F.size("_f").cast("int").alias("n_fields"), "reason")
+        rejected.write.mode("errorifexists").parquet(rejects_out)
     cols = ["line_id", "shard", "student_id", "name", "class_name", "score_text", "score"]
     if with_positions:
         result = ordered.select(*cols, "pos")
