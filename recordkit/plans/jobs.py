@@ -37,7 +37,7 @@ from recordkit.plans.sql import (
 )
 from recordkit.session import new_output_dir
 from recordkit.sources.sinks import sink_delimited
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import read_if_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,13 @@ class JobRun:
     metrics: dict = field(default_factory=dict)
 
 
+def _require_new(spark: SparkSession, *outputs: str | None) -> None:
+    """Fail before anything is computed if one of ``outputs`` exists."""
+    for path in outputs:
+        if path is not None and read_if_exists(spark, path, "text") is not None:
+            raise FileExistsError(f"output folder exists: {path}")
+
+
 def _materialize(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared scratch folder and read it back,
     so the text output and the returned rows come from one computation."""
@@ -67,6 +74,7 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out: str, col: str = "
     Tokens may hold tabs or carriage returns; they are written as they are (the count is
     always the last field).
     """
+    _require_new(spark, out)
     counts = _materialize(word_count(lines, col, " "), spark, "word_count")
     sink_delimited(counts, out, ["word", "count"], strict=False)
     return JobRun(counts, out)
@@ -83,6 +91,7 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_numeric_mean(spark: SparkSession, lines: DataFrame, out: str, col: str = "line") -> JobRun:
     """Integer mean of digit-only comma-separated tokens, written as one line
     ``total<TAB>n<TAB>mean`` (no line when nothing counted)."""
+    _require_new(spark, out)
     stats = _materialize(numeric_mean(lines, col, ","), spark, "numeric_mean")
     sink_delimited(stats.coalesce(1), out, ["total", "n", "mean"])
     return JobRun(stats, out)
@@ -102,6 +111,7 @@ def run_roster_with_residence(
     """Enrolment lines of students with a well-formed residence line, written as four
     tab-separated fields. The residence side may be of any size: its key set is
     broadcast only when measured small, otherwise both sides are shuffled."""
+    _require_new(spark, out)
     rows = project_fields(roster, "line", ROSTER_SPEC, keep=["line_id"], on_error="null")
     kept = semi_join(rows, key_rows(residence), "student_id")
     kept = _materialize(kept, spark, "roster_with_residence")
@@ -173,6 +183,7 @@ def run_secondary_sort(
     """
     if with_positions and files_per_shard != 1:
         raise ValueError("positions are numbered within one file per shard")
+    _require_new(spark, out, rejects_out)
     # Each line is split and judged once; the sort, the rejects and the result read that.
     classified = _materialize(classified_grade_lines(lines), spark, "grade_lines")
     accepted = _typed_grades(classified.where(F.col("reason").isNull()))
@@ -211,6 +222,7 @@ def run_grade_sorted_single_output(spark: SparkSession, lines: DataFrame, out: s
     taken (one small row per partition), and a partition's offset is the count of all
     partitions before it.
     """
+    _require_new(spark, out)
     accepted = accepted_grade_lines(lines)
     ordered = accepted.orderBy("student_id", "score").checkpoint(eager=True)
     indexed = ordered.select(
@@ -263,6 +275,7 @@ def _run_n_per_class(
 ) -> JobRun:
     """One pass over the lines counts every (class, score), with all rejected lines in
     one group; the slots and the exact reject count both come from those counts."""
+    _require_new(spark, out)
     name = "class_top_five" if descending else "class_bottom_five"
     staged = with_fields(lines, "line", keep=[], name="_f")
     score = strict_int(field_at("_f", 3))

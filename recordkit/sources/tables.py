@@ -22,11 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``; None if the path doesn't exist. Any other error, such
-    as an unreadable or damaged table, is raised."""
+def read_if_exists(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path``; None if the path doesn't exist. Any other error, such as an
+    unreadable or damaged table, is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

@@ -57,6 +57,15 @@ def test_secondary_sort_shards_are_ordered_files(spark, tmp_path, folder):
         jobs.run_secondary_sort(spark, lines, out)
 
 
+@pytest.mark.parametrize("job", [jobs.run_word_count, jobs.run_numeric_mean, jobs.run_secondary_sort,
+                                 jobs.run_grade_sorted_single_output, jobs.run_class_top_five])
+def test_jobs_compute_nothing_if_their_output_exists(spark, tmp_path, job):
+    unreadable = spark.range(1).selectExpr("id AS line_id", "string(raise_error('computed')) AS line")
+    (tmp_path / "out").mkdir()
+    with pytest.raises(FileExistsError):
+        job(spark, unreadable, str(tmp_path / "out"))
+
+
 def test_single_output_positions_follow_the_written_order(spark, tmp_path, folder):
     lines = read_table(spark, folder, "grade_lines")
     out = str(tmp_path / "single")
