@@ -122,17 +122,20 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], id_col: str, te
     part = F.floor((F.col("place") / F.lit(float(1 << 63)) + 1) * (SLICES / 2)).cast("int")
     ordered = ordered.withColumn("part", part)
     in_order = Window.partitionBy("leaf").orderBy("part")
-    sums = ordered.groupBy("leaf", "part").agg(F.sum("words").alias("words"))
-    last = sums.withColumn("done", F.sum("words").over(in_order) - F.col("words"))
+    sums = ordered.groupBy("leaf", "part").agg(F.sum("words").alias("words"), F.max("place").alias("top"))
+    last = sums.withColumn("done", F.sum("words").over(in_order) - F.col("words")).withColumn(
+        "earlier", F.lag("top").over(in_order))
     ends = stored(last.join(budgets.select("leaf", "rest"), "leaf").where(
-        "done < rest and done + words >= rest").select("leaf", "part", "done"), "mix_ends")
+        "done < rest and done + words >= rest").select("leaf", "part", "done", "earlier"), "mix_ends")
     within = Window.partitionBy("leaf").orderBy("place")
     cut = (
         ordered.join(ends, ["leaf", "part"]).groupBy("leaf", "place", "rest", "done").agg(F.sum("words").alias("words"))
         .withColumn("before", F.col("done") + F.sum("words").over(within) - F.col("words"))
         .where("before + words / 2 < rest").groupBy("leaf").agg(F.max("place").alias("end"))
     )
-    plan = stored(budgets.join(cut, "leaf", "left").select("leaf", "whole", "end"), "mix_plan")
+    # Where that slice takes no document, the draw ends with the last one of the slices before.
+    plan = stored(budgets.join(ends.select("leaf", "earlier"), "leaf", "left").join(cut, "leaf", "left").select(
+        "leaf", "whole", F.coalesce("end", "earlier").alias("end")), "mix_plan")
 
     taken = documents.withColumn("mix_leaf", leaf)
     taken = taken.join(plan.withColumnRenamed("leaf", "mix_leaf"), "mix_leaf")

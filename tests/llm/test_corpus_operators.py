@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +171,29 @@ def test_mixture_meets_its_weights(spark):
         docs.repartition(7), levels, "doc_id", "text", {"source": {"big": 0.75, "small": 0.25}}, budget=20_000).collect())
 
 
+def test_small_leaves_draw_the_whole_start_of_their_order(spark):
+    rng = random.Random(7)
+    rows = [(i, "w " * rng.choice((0, 1, 5, 40, 300)), f"s{i % 60}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    n_words = {i: len(t.split()) for i, t, _ in rows}
+    tokens = Counter()
+    for i, _, s in rows:
+        tokens[s] += n_words[i]
+    budget = int(0.9 * sum(tokens.values()))
+    leaves = spark.createDataFrame(list(tokens.items()), "source string, tokens long")
+    orders = [docs.select("source", "doc_id", F.xxhash64(F.lit(0), F.lit(epoch), "doc_id").alias("place")).orderBy("place").collect()
+              for epoch in range(4)]
+    want = set()
+    for leaf in leaf_budgets(leaves, ["source"], budget).collect():
+        whole, before = int(leaf["budget"] // leaf["tokens"]), 0
+        for i in (r["doc_id"] for r in orders[whole] if r["source"] == leaf["source"]):
+            more = before + n_words[i] / 2 < leaf["budget"] - whole * leaf["tokens"]
+            want |= {(i, epoch) for epoch in range(whole + more)}
+            before += n_words[i]
+    drawn = mix_sources(docs, {"source": F.col("source")}, "doc_id", "text", budget=budget)
+    assert {(r["doc_id"], r["mix_epoch"]) for r in drawn.collect()} == want
+
+
 def test_licences_with_changed_words(spark):
     rows = texts(spark, [
         (1, "é Licensed — under the APACHE license version 2.0 x"), (2, None), (3, ""), (5, "Released under the"), (6, "MIT License."),
