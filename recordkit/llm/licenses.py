@@ -19,29 +19,135 @@ from recordkit.llm.arrow_text import PUNCTUATION, flat_bytes, mix, slices, word_
 
 GRAM, WINDOW = 3, 2
 
-#: Usual notices, as authors put them in their works.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."),
-    "MIT": "Released under the MIT License.",
-    "MIT text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction'),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+_GNU = {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}
+_GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+       "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization. ")
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted")
+
+
+def _named(*names: str) -> list[str]:
+    """Sentences that put a work under a licence of these names. A long name says enough by itself."""
+    leads = {True: ("Licensed under the", "the"),
+             False: ("Licensed under the", "Released under the", "Distributed under the", "or the", "and the")}
+    return [f"{lead} {name}" for name in names for lead in leads[len(name.replace(".", " ").split()) > 4]]
+
+
+def _notices() -> dict[str, list[str]]:
+    found = {
+        "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", *_named("Apache License 2.0"),
+                       "the Apache License, Version 2.0"],
+        "Apache-2.0 header": [
+            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+            "compliance with the License. You may obtain a copy of the License at "
+            "http://www.apache.org/licenses/LICENSE-2.0"],
+        "Apache-2.0 text": [
+            "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+            "REPRODUCTION, AND DISTRIBUTION"],
+        "MIT": ["Released under the MIT License.", *_named("MIT License")],
+        "MIT text": [
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            'associated documentation files (the "Software"), to deal in the Software without restriction'],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                    *_named("Mozilla Public License, version 2.0", "MPL 2.0")],
+        "MPL-1.1": _named("Mozilla Public License, version 1.1", "MPL 1.1"),
+        "MPL-2.0 text": [
+            "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity "
+            "that creates, contributes to the creation of, or owns Covered Software."],
+        "BSD": _named("BSD License"),
+        "BSD-2-Clause": _named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+        "BSD-3-Clause": _named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+        "BSD-2-Clause text": [_BSD],
+        "BSD-3-Clause text": [_BSD + _BSD_NAMES],
+        "BSD-4-Clause text": [_BSD + _BSD_ADVERTISING + _BSD_NAMES],
+        "ISC": _named("ISC License"),
+        "ISC text": [f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."],
+        "0BSD text": [f'{_ISC}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'],
+        "EPL-2.0": _named("Eclipse Public License, version 2.0", "EPL 2.0"),
+        "EPL-1.0": _named("Eclipse Public License, version 1.0", "EPL 1.0"),
+        "BSL-1.0": _named("Boost Software License, version 1.0"),
+        "Unlicense": ["This is free and unencumbered software released into the public domain."],
+        "CC0-1.0": [
+            "Licensed under CC0 1.0", "Released under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
+            "Creative Commons Zero v1.0 Universal",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+            "this work."],
+    }
+    for short, kind in _GNU.items():
+        for version in _GNU_VERSIONS[short]:
+            v = version.removesuffix(".0")
+            library = "Library " if (short, v) == ("LGPL", "2") else kind
+            name = f"GNU {library}General Public License"
+            found[f"{short}-{version}"] = [
+                f"This work is licensed under the {name}, version {v}.",
+                *_named(f"{name}, version {v}", f"{name} v{v}", f"{short} version {v}", f"{short} {v}", f"{short}v{v}")]
+            found[f"{short}-{version} header"] = [
+                "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                f"{name} as published by the Free Software Foundation, either version {v} of the License, or (at your "
+                "option) any later version."]
+            found[f"{short}-{version} text"] = [
+                f"{name} Version {v} Copyright Free Software Foundation, Inc. Everyone is permitted to copy and "
+                "distribute verbatim copies of this license document, but changing it is not allowed."]
+    for short, kind in _CC.items():
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            found[f"CC-{short}-{version}"] = [
+                f"This work is licensed under a Creative Commons {kind} {version} International License.",
+                f"Licensed under CC {short} {version}.", f"Licensed under a Creative Commons {kind} {version} License",
+                f"Creative Commons {kind} {version}"]
+    for name in list(found):
+        if " " not in name:
+            found[name].append(f"SPDX-License-Identifier: {name}")
+    return {name: [t for t in texts if len(t.replace("-", " ").replace(".", " ").split()) > 3]
+            for name, texts in found.items()}
+
+
+#: Usual notices, as authors put them in their works, and the starts of whole licence texts.
+NOTICES = _notices()
+
+#: Words that tell licences apart, in their spellings; a digit is a part of a version.
+_TELLING = {
+    "gpl": "general gpl", "lesser": "lesser library", "affero": "affero", "apache": "apache", "mit": "mit", "bsd": "bsd",
+    "isc": "isc", "mozilla": "mozilla mpl", "eclipse": "eclipse epl", "boost": "boost bsl", "cc": "creative cc",
+    "cc0": "cc0 zero", "nc": "noncommercial nc commercial", "sa": "sharealike sa share",
+    "nd": "noderivatives noderivs nd derivatives derivs", "1": "1 v1", "2": "2 v2 two", "3": "3 v3 three", "4": "4 v4 four",
+    "5": "5",
 }
 
 
+def _telling() -> dict[int, tuple[str, ...]]:
+    """What each telling word says, by the word's hash."""
+    says = {word: (what,) for what, words in _TELLING.items() for word in words.split()}
+    says |= {"lgpl": ("lesser", "gpl"), "agpl": ("affero", "gpl")}
+    says |= {f"{gnu}{v}{n}": (*says[gnu], n) for gnu in ("gpl", "lgpl", "agpl") for v in ("", "v") for n in "123"}
+    data, offsets = flat_bytes(pa.array(says, pa.string()))
+    return dict(zip(word_hashes(data, offsets, PUNCTUATION)[0].tolist(), says.values()))
+
+
+TELLING = _telling()
+
+
+def told(words: list[int]) -> tuple[frozenset[str], list[str]]:
+    """(kinds of licence named, digits of versions in order) in a run of words. Zeros don't
+    count, so version 3 is version 3.0."""
+    said = [what for word in words if word in TELLING for what in TELLING[word]]
+    return frozenset(w for w in said if not w.isdigit()), [w for w in said if w.isdigit()]
+
+
 def gram_hashes(words: np.ndarray) -> np.ndarray:
     """A hash for each run of :data:`GRAM` words."""
     n = max(0, len(words) - GRAM + 1)
@@ -82,11 +188,13 @@ def align(template: list[int], words: list[int], band: int) -> tuple[int, int, i
 class Index:
     """Winnowed fingerprints of all templates, sorted for search."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = list(templates)
-        data, offsets = flat_bytes(pa.array(templates.values(), pa.string()))
+    def __init__(self, templates: dict[str, str | list[str]]):
+        pairs = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.names = [name for name, _ in pairs]
+        data, offsets = flat_bytes(pa.array([text for _, text in pairs], pa.string()))
         words, _, _, first = word_hashes(data, offsets, PUNCTUATION)
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
+        self.told = [told(w.tolist()) for w in self.words]
         found = [(g[i], t, i) for t, w in enumerate(self.words) for g in [gram_hashes(w)] for i in winnow(g)]
         self.grams = np.array([f[0] for f in found], np.uint64)
         order = np.argsort(self.grams)
@@ -103,17 +211,18 @@ class Index:
         return np.column_stack((self.template[entry], rows - self.place[entry]))
 
 
-def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[str, str] | None = None,
+def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[str, str | list[str]] | None = None,
                   min_coverage: float = 0.8, band: int = 8) -> DataFrame:
     """[id_col, licence, coverage, start, end]: every place where at least
     ``min_coverage`` of a template's words occur in order.
 
     ``start`` and ``end`` are character positions in the whole text. Case, punctuation and
-    white space don't matter; up to ``band`` words may be added or missing. Of templates
+    white space don't matter; up to ``band`` words may be added or missing, but none of those
+    that tell licences apart (:data:`TELLING`), such as a version or "NonCommercial". Of templates
     that match at overlapping places the one with most words is reported. Texts that are
     NULL, empty or without notices give no row; repeated rows each give their own. Other
-    columns are not read. ``templates`` (:data:`NOTICES` by default) should have
-    four words or more each.
+    columns are not read. ``templates`` (:data:`NOTICES` by default) gives one text
+    or several for each name; they should have four words or more each.
     """
     index = Index(templates or NOTICES)
     source = texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -123,6 +232,14 @@ def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[
         data, offsets = flat_bytes(column)
         words, start, end, first = word_hashes(data, offsets, PUNCTUATION)
         hits = index.find(words)
+
+        def same_licence(template: int, a: int, b: int) -> bool:
+            # The last number may go on: 2 is not 2.1.
+            while b + 1 < len(words) and start[b + 1] == end[b] + 1 and data[end[b]] == ord(".") and 48 <= data[start[b + 1]] < 58:
+                b += 1
+            kinds, version = told(words[a:b + 1].tolist())
+            return kinds == index.told[template][0] and (not index.told[template][1] or version == index.told[template][1])
+
         # A fingerprint that runs over the end of a text belongs to no text.
         seen: dict[tuple[int, int], int] = {}
         found = []
@@ -136,8 +253,12 @@ def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[
             begin = place - band
             pad = max(0, max(int(first[text]), done + 1) - begin)
             window = [-1] * pad + words[begin + pad:min(int(first[text + 1]), place + len(own) + band)].tolist()
+            kinds, version = index.told[template]
+            near = told(window)
+            if not (kinds <= near[0] and set(version) <= set(near[1])):
+                continue
             count, a, b = align(own.tolist(), window, band)
-            if count >= min_coverage * len(own):
+            if count >= min_coverage * len(own) and same_licence(template, begin + a, begin + b):
                 seen[template, text] = begin + b
                 found.append((count, -template, text, begin + a, begin + b))
         taken: list[tuple[int, int]] = []

@@ -205,6 +205,20 @@ def test_licences_with_changed_words(spark):
         (4, "MIT", "Released, under the MIT License"), (7, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
 
 
+def test_similar_licences_keep_their_names(spark):
+    rows = [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+        ("Licensed under a Creative Commons Attribution-Non-Commercial-Share Alike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("Released under the ISC License.", ["ISC"]), ("Released under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        ("Licensed under the Apache License, Version 2.1.", []), ("Released under the Other License.", [])]
+    found = find_licences(texts(spark, [(i, t) for i, (t, _) in enumerate(rows)]), "doc_id", "text").collect()
+    assert [sorted(r["licence"] for r in found if r["doc_id"] == i) for i in range(len(rows))] == [names for _, names in rows]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = texts(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
