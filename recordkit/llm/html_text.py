@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from recordkit.llm.url_filter import host_of, path_of
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)|iframe|textarea|"
+    r"select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLOCKS = frozenset(
@@ -33,32 +34,60 @@ _FURNITURE_NAMES = re.compile(
     r"complementary|consent|contentinfo|cookie|cookies|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo|related|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|toolbar|widget)"
     r"(?:$|[\s_-])", re.I)
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
+# Names like "has-sidebar" or "comments-open" tell what a page has, not what the element is.
+_STATES = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-]\S+|comments?[_-](?:open|closed)(?!\S))", re.I)
+_IN_HEAD = frozenset("script style noscript template title".split())
 _ARTICLE_NAMES = re.compile(r"(?:^|\s)(?:main|article|articleBody|article-body|post-body|entry-content|post-content|article-content)(?:$|\s)")
 
 FURNITURE, PLAIN, ARTICLE = 0, 1, 2
 
 
-def _kind(tag: str, attributes: str, within: int) -> int:
-    """The kind of text in an element that opens within text of another kind."""
-    if within == FURNITURE or tag in _FURNITURE:
-        return FURNITURE
+def _kind(tag: str, attributes: str, within: int, wrappers: int) -> tuple[int, int]:
+    """The kind of text in an element that opens within text of another kind, and in how many
+    elements it lies that only their names make furniture (-1: it is furniture for certain).
+
+    An article in such wrappers has their number below zero as its kind.
+    """
+    if wrappers < 0 or tag in _FURNITURE:
+        return FURNITURE, -1
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
+    if names:
+        names = _STATES.sub("", names)
     if tag in ("article", "main") or names and _ARTICLE_NAMES.search(names):
         # A reader's comment is often an article of its own.
-        return FURNITURE if re.search(r"(?:^|[\s_-])comments?(?:$|[\s_-])", names, re.I) else ARTICLE
-    if tag == "header" and within != ARTICLE:
-        return FURNITURE
+        if _COMMENT_NAMES.search(names):
+            return FURNITURE, -1
+        return (ARTICLE, 0) if tag == "main" or not wrappers else (-wrappers, wrappers)
+    if within == FURNITURE:
+        return FURNITURE, wrappers + bool(_FURNITURE_NAMES.search(names))
+    if tag == "header" and within == PLAIN:
+        return FURNITURE, -1
     if names and tag not in ("body", "html") and _FURNITURE_NAMES.search(names):
-        return FURNITURE
-    return within
+        return FURNITURE, -1 if _COMMENT_NAMES.search(names) else wrappers + 1
+    return within, wrappers
+
+
+def _settled(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """Lines of articles in wrappers become article or furniture.
+
+    If a page has no other article, and more text in the outermost of these than plain
+    text, their wrapper is the page's layout and not a sidebar or the like.
+    """
+    outermost = max((kind for _, kind in lines if kind < 0), default=0)
+    if not outermost:
+        return lines
+    size = {k: sum(len(x) for x, kind in lines if kind == k) for k in (outermost, PLAIN, ARTICLE)}
+    layout = not size[ARTICLE] and size[outermost] > size[PLAIN]
+    return [(x, kind if kind >= 0 else ARTICLE if layout and kind == outermost else FURNITURE) for x, kind in lines]
 
 
 def text_lines(page: str) -> list[tuple[str, int]]:
     """(line, kind) for every block of text: references decoded, white space inside a
     block turned into one space. The kind tells furniture, plain and article text apart."""
     lines: list[tuple[str, int]] = []
-    open_elements: list[tuple[str, int]] = []
-    kind, parts = PLAIN, []
+    open_elements: list[tuple[str, int, int]] = []
+    kind, wrappers, parts = PLAIN, 0, []
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
@@ -68,6 +97,14 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 
     for token in _TOKEN.finditer(page):
         tag = token[3]
+        if open_elements and open_elements[-1][0] == "head" and not token[2]:
+            # The end tag of a head may be left out: what can't be in it ends it.
+            inside = (token[1] or tag or "").lower()
+            text = not inside and (token[0][0] != "<" or token[0] == "<") and token[0].strip()
+            if text or inside and inside not in _IN_HEAD and inside not in ("base", "link", "meta"):
+                end_block()
+                open_elements.pop()
+                kind, wrappers = open_elements[-1][1:] if open_elements else (PLAIN, 0)
         if tag is None:
             text = token[0]
             if text[0] != "<" or text == "<":
@@ -81,21 +118,21 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         elif tag in ("br", "td", "th", "img", "option"):
             parts.append(" ")
         if token[2]:
-            if tag == "p" or not any(name == tag for name, _ in open_elements):
+            if tag == "p" or not any(name == tag for name, *_ in open_elements):
                 continue
             while open_elements.pop()[0] != tag:
                 pass
-            new = open_elements[-1][1] if open_elements else PLAIN
+            new, wrappers = open_elements[-1][1:] if open_elements else (PLAIN, 0)
         elif tag in _VOID or tag == "p" or token[4].endswith("/"):
             continue
         else:
-            new = _kind(tag, token[4], kind)
-            open_elements.append((tag, new))
+            new, wrappers = _kind(tag, token[4], kind, wrappers)
+            open_elements.append((tag, new, wrappers))
         if new != kind:
             end_block()
             kind = new
     end_block()
-    return lines
+    return _settled(lines)
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

@@ -5,10 +5,11 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recordkit.llm.exact_search import top_k
-from recordkit.llm.html_text import extract_text, shared_lines
+from recordkit.llm.html_text import extract_text, main_text, shared_lines, text_lines
 from recordkit.llm.url_filter import judge_urls, reputations
 from recordkit.llm.warc import index_archives, read_records, with_revisits, write_archives
 
@@ -79,6 +80,23 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
                    5: "A page with this text only, twice", 6: "A page with this text only, twice", 7: "", 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><nav>Menu</nav><article><p>Text</article>",
+    "<head><link rel=icon href=x><p>Text",
+    "<head><title>T</title>Text",
+    "<div class='layout has-sidebar'><article>Text</article><div class=sidebar><article>Teaser</article></div></div>",
+    "<div class='page no-sidebar'><p>Text</p></div>",
+    "<div class='sidebar-right'><div class=inner><article><header>Text</header><div class=share>Send</div></article></div>"
+    "<div class=sidebar><article>Teaser</article></div></div>",
+    "<div class='page menu'><main>Text</main><div>Links</div></div>",
+    "<p>Text</p><div class=related><article>New</article></div>",
+    "<p>Text</p><div class=comments><article>A comment longer than the text</article></div>",
+    "<article><svg class='icon' aria-label='a>b' />Text<svg><path d='x'/></svg></article>",
+])
+def test_valid_pages_keep_their_text(page):
+    assert main_text(text_lines(page), None) == "Text"
+
+
 def test_rules_and_reputation(spark):
     outcomes = spark.createDataFrame(
         [(h, int(i < bad)) for h, n, bad in (("bad.x.com", 60, 57), ("good.x.com", 200, 4), ("few.y.com", 1, 1), ("more.y.com", 100, 3)) for i in range(n)],
