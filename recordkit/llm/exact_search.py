@@ -76,14 +76,14 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str, vector_col: str, k:
     ``is_query`` holds, a query's own id left out.
 
     A component x counts as floor(scale * x); the score is the integer inner product, and
-    ties go to the smaller id. Shorter vectors count as ending in zeros. Vectors that are
-    NULL or empty, or hold a NULL or a component that is not finite, take no part, nor do
-    rows without an id. Rows that repeat an id and a vector count once; another vector
+    ties go to the smaller id. Shorter vectors count as ending in zeros, so an
+    empty one scores 0 everywhere. Vectors that are NULL, or hold a NULL or a component that
+    is not finite, take no part, nor do rows without an id. Rows that repeat an id and a vector count once; another vector
     under the same id is a candidate of its own. Other columns are not read.
     """
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
-    usable = vectors.where(F.col(id_col).isNotNull() & finite & (F.size(vector_col) > 0))
+    usable = vectors.where(F.col(id_col).isNotNull() & finite)
     rows = stored(usable.select(F.col(id_col).cast("bigint").alias("id"), is_query.alias("asks"),
                                 whole.alias("vector")).distinct(), "vectors")
     count = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asking")).first()

@@ -22,17 +22,24 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(values)]
     odd = [(1000, None, 0), (1020, [1.0, None], 0), (1040, [float("nan")] * 6, 0), (1060, [float("inf")] * 6, 0), (1080, [], 0), (None, [1.0], 0)]
     table = spark.createDataFrame([*rows, *odd, rows[3]], "vec_id long, embedding array<double>, score int")
-    whole = np.floor(64 * values).astype(int)
+    whole = np.floor(64 * np.vstack([values, np.zeros(6)])).astype(int)
+    ids = [*range(400), 1080]  # the last is the empty vector
     want = set()
-    for q in range(0, 400, 20):
+    for q in range(0, 401, 20):
         score = whole @ whole[q]
-        best = [j for j in np.lexsort((np.arange(400), -score)) if j != q][:20]
-        want |= {(q, k + 1, int(j), int(score[j])) for k, j in enumerate(best)}
+        best = [j for j in np.lexsort((ids, -score)) if j != q][:20]
+        want |= {(ids[q], k + 1, ids[j], int(score[j])) for k, j in enumerate(best)}
     got = top_k(table, F.col("vec_id") % 20 == 0, "vec_id", "embedding").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert top_k(table.limit(0), F.col("vec_id") % 20 == 0, "vec_id", "embedding").count() == 0
 
 
+def test_empty_vectors_score_zero(spark):
+    table = spark.createDataFrame([(0, []), (1, [1.0]), (2, [-1.0]), (20, [1.0]), (40, None)], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in top_k(table, F.col("vec_id") % 20 == 0, "vec_id", "embedding").collect())
+    assert got == [(0, 1, 1, 0), (0, 2, 2, 0), (0, 3, 20, 0), (20, 1, 1, 4096), (20, 2, 0, 0), (20, 3, 2, -4096)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(5, "http://a/1", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, "http://a/2", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (3, None, None),
             (9, "http://a/\r\nX: 1", ""), (4, "u", "x" * 3_000_000), (7, "u" * 20_000, "short")]
