@@ -78,3 +78,20 @@ def bottom_n_per_group(
 ) -> DataFrame:
     """Each group's ``n`` lowest values, ascending, in one wide row: [*keys, s1..sn]."""
     return _n_per_group(df, keys, value, n, False, prefix)
+
+
+def places_within_groups(df: DataFrame, keys: list[str], value: str, place_col: str = "place",
+                         size_col: str = "n_in_group") -> DataFrame:
+    """[*keys, value, place_col, size_col]: the place that each value of a group takes in
+    descending order, and the group's number of rows.
+
+    Equal values share a place and the next one follows after as many rows: 95, 90, 90, 80
+    take places 1, 2, 2, 4. Rows are first counted per group and value, so the running sums
+    run over distinct values: a group with a tenth of all rows is never sorted whole.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*keys)
+    better = whole.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        *keys, value, (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).alias(place_col),
+        F.sum("_n").over(whole).alias(size_col))

@@ -9,7 +9,6 @@ and write under the session's shared scratch folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import n_per_group_from_counts
 from recordkit.operators.validation import reject_reason
 from recordkit.plans.records import ROSTER_SPEC, key_rows, parse_grade_records
+from recordkit.plans.runs import JobRun, materialize, require_new
 from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
     fields_sql,
@@ -37,35 +37,11 @@ from recordkit.plans.sql import (
 )
 from recordkit.session import new_output_dir
 from recordkit.sources.sinks import sink_delimited
-from recordkit.sources.tables import read_if_exists, read_table
+from recordkit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class JobRun:
-    """What a job produced: its result rows, where it wrote them, and its counters."""
-
-    result: DataFrame
-    output: str
-    metrics: dict = field(default_factory=dict)
-
-
-def _require_new(spark: SparkSession, *outputs: str | None) -> None:
-    """Fail before anything is computed if one of ``outputs`` exists."""
-    for path in outputs:
-        if path is not None and read_if_exists(spark, path, "text") is not None:
-            raise FileExistsError(f"output folder exists: {path}")
-
-
-def _materialize(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared scratch folder and read it back,
-    so the text output and the returned rows come from one computation."""
-    path = new_output_dir(spark, f"{job}-table")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 # -- word count -------------------------------------------------------------------------
 
 def run_word_count(spark: SparkSession, lines: DataFrame, out: str, col: str = "line") -> JobRun:
@@ -74,8 +50,8 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out: str, col: str = "
     Tokens may hold tabs or carriage returns; they are written as they are (the count is
     always the last field).
     """
-    _require_new(spark, out)
-    counts = _materialize(word_count(lines, col, " "), spark, "word_count")
+    require_new(spark, out)
+    counts = materialize(word_count(lines, col, " "), "word_count")
     sink_delimited(counts, out, ["word", "count"], strict=False)
     return JobRun(counts, out)
 
@@ -91,8 +67,8 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_numeric_mean(spark: SparkSession, lines: DataFrame, out: str, col: str = "line") -> JobRun:
     """Integer mean of digit-only comma-separated tokens, written as one line
     ``total<TAB>n<TAB>mean`` (no line when nothing counted)."""
-    _require_new(spark, out)
-    stats = _materialize(numeric_mean(lines, col, ","), spark, "numeric_mean")
+    require_new(spark, out)
+    stats = materialize(numeric_mean(lines, col, ","), "numeric_mean")
     sink_delimited(stats.coalesce(1), out, ["total", "n", "mean"])
     return JobRun(stats, out)
 
@@ -111,10 +87,10 @@ def run_roster_with_residence(
     """Enrolment lines of students with a well-formed residence line, written as four
     tab-separated fields. The residence side may be of any size: its key set is
     broadcast only when measured small, otherwise both sides are shuffled."""
-    _require_new(spark, out)
+    require_new(spark, out)
     rows = project_fields(roster, "line", ROSTER_SPEC, keep=["line_id"], on_error="null")
     kept = semi_join(rows, key_rows(residence), "student_id")
-    kept = _materialize(kept, spark, "roster_with_residence")
+    kept = materialize(kept, "roster_with_residence")
     sink_delimited(kept, out, list(ROSTER_SPEC), strict=False)
     return JobRun(kept, out)
 
@@ -183,9 +159,9 @@ def run_secondary_sort(
     """
     if with_positions and files_per_shard != 1:
         raise ValueError("positions are numbered within one file per shard")
-    _require_new(spark, out, rejects_out)
+    require_new(spark, out, rejects_out)
     # Each line is split and judged once; the sort, the rejects and the result read that.
-    classified = _materialize(classified_grade_lines(lines), spark, "grade_lines")
+    classified = materialize(classified_grade_lines(lines), "grade_lines")
     accepted = _typed_grades(classified.where(F.col("reason").isNull()))
     ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards,
                              files_per_shard=files_per_shard)
@@ -222,7 +198,7 @@ def run_grade_sorted_single_output(spark: SparkSession, lines: DataFrame, out: s
     taken (one small row per partition), and a partition's offset is the count of all
     partitions before it.
     """
-    _require_new(spark, out)
+    require_new(spark, out)
     accepted = accepted_grade_lines(lines)
     ordered = accepted.orderBy("student_id", "score").checkpoint(eager=True)
     indexed = ordered.select(
@@ -275,7 +251,7 @@ def _run_n_per_class(
 ) -> JobRun:
     """One pass over the lines counts every (class, score), with all rejected lines in
     one group; the slots and the exact reject count both come from those counts."""
-    _require_new(spark, out)
+    require_new(spark, out)
     name = "class_top_five" if descending else "class_bottom_five"
     staged = with_fields(lines, "line", keep=[], name="_f")
     score = strict_int(field_at("_f", 3))
@@ -285,12 +261,12 @@ def _run_n_per_class(
         F.when(valid, field_at("_f", 2)).alias("class_name"),
         F.when(valid, score).alias("score"),
     ).groupBy("valid", "class_name", "score").agg(F.count(F.lit(1)).alias("n"))
-    counted = _materialize(counted, spark, f"{name}-counts")
+    counted = materialize(counted, f"{name}-counts")
     totals = {r["valid"]: r["n"] for r in counted.groupBy("valid").agg(F.sum("n").alias("n")).collect()}
     metrics = {"lines_read": sum(totals.values()), "lines_rejected": totals.get(False, 0)}
     slots = n_per_group_from_counts(counted.where("valid"), ["class_name"], "score", "n", n,
                                     descending, "s")
-    slots = _materialize(slots, spark, name)
+    slots = materialize(slots, name)
     log.info("per-class %s %d: %s", "top" if descending else "bottom", n, metrics)
     sink_delimited(slots, out, ["class_name"] + [f"s{i}" for i in range(1, n + 1)],
                    strict=False)

@@ -190,3 +190,31 @@ SELECT line_id, f[1] AS student_id, f[2] AS name, f[3] AS course_id, f[4] AS cla
 FROM (SELECT line_id, {fields_sql('line')} AS f FROM roster_lines)
 WHERE f[1] IS NULL OR f[1] NOT IN (SELECT student_id FROM residence_keys WHERE student_id IS NOT NULL)
 """
+
+
+#: Which of several lines is the latest: the last written file, the last line in it.
+LINE_ORDER = ["written_at", "file_name", "line_no", "line_id"]
+
+
+def once_per_line(records: DataFrame) -> DataFrame:
+    """``records`` ([line_id, arrived_at, ...]) with each line once, as its earliest
+    delivery in ``records`` has it; ``arrived_at`` is dropped."""
+    rest = [c for c in records.columns if c not in ("line_id", "arrived_at")]
+    first = records.groupBy("line_id").agg(F.min_by(F.struct(*rest), "arrived_at").alias("_first"))
+    return first.select("line_id", "_first.*")
+
+
+def score_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """[line_id, *keep, student_id, name, class_name, score]: every grade line with exactly
+    four fields and a valid score, once however often it was delivered."""
+    return once_per_line(parse_grade_records(lines, ["line_id", "arrived_at", *(keep or [])], exact_fields=True))
+
+
+def residence_by_student(lines: DataFrame) -> DataFrame:
+    """[student_id, province, city]: where each student lives by the latest residence line
+    with exactly four fields."""
+    spec = {"student_id": (0, "string"), "province": (1, "string"), "city": (2, "string")}
+    found = once_per_line(project_fields(lines, "line", spec, exact_fields=4, keep=["arrived_at", *LINE_ORDER]))
+    latest = found.groupBy("student_id").agg(
+        F.max_by(F.struct("province", "city"), F.struct(*LINE_ORDER)).alias("_place"))
+    return latest.select("student_id", "_place.*")

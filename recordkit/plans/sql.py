@@ -87,3 +87,25 @@ FROM (SELECT class_name, {value},
       FROM {source})
 WHERE rn <= {n}
 GROUP BY class_name"""
+
+
+def once_per_line_sql(source: str) -> str:
+    """DuckDB: rows of ``source`` with each line_id once, from its earliest delivery."""
+    return f"SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY arrived_at) = 1"
+
+
+#: Grade lines with exactly four fields and a valid score, each line once.
+SCORE_LINES_CTE = f"""{GRADE_FIELDS_CTE},
+score_lines AS ({once_per_line_sql('(SELECT * FROM grade_parsed WHERE n_fields = 4 AND score IS NOT NULL)')})"""
+
+#: Greatest for the latest line: the last written file, the last line in it.
+LINE_ORDER_SQL = "written_at DESC, file_name DESC, line_no DESC, line_id DESC"
+
+#: Each student's place by the latest residence line.
+RESIDENCE_NOW_CTE = f"""
+residence_parsed AS (SELECT *, {fields_sql('line')} AS f FROM residence_lines),
+residence_now AS (
+    SELECT f[1] AS student_id, f[2] AS province, f[3] AS city
+    FROM ({once_per_line_sql('(SELECT * FROM residence_parsed WHERE len(f) = 4)')})
+    QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY {LINE_ORDER_SQL}) = 1
+)"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "grade_lines", "roster_lines", "residence_lines", "word_lines", "number_lines",
+    "grade_lines", "roster_lines", "residence_lines", "move_lines", "word_lines", "number_lines",
     "doc_files", "orders", "customer", "lineitem", "documents",
 ]
 
