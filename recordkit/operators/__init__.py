@@ -7,6 +7,8 @@ from recordkit.operators.aggregates import (
     truncated_mean,
     word_count,
 )
+from recordkit.operators.graphs import connected_components
+from recordkit.operators.history import as_of, last_of_each_day, merged_periods, timelines
 from recordkit.operators.joins import anti_join, distinct_keys, semi_join
 from recordkit.operators.ordering import (
     secondary_sort,
@@ -15,7 +17,13 @@ from recordkit.operators.ordering import (
     write_sharded_lines,
 )
 from recordkit.operators.projection import project_fields
-from recordkit.operators.ranking import bottom_n_per_group, rank_within_groups, top_n_per_group
+from recordkit.operators.ranking import (
+    bottom_n_per_group,
+    places_within_groups,
+    rank_within_groups,
+    top_n_per_group,
+)
+from recordkit.operators.similar import one_edit_apart
 from recordkit.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from recordkit.operators.tokens import explode_tokens, filter_numeric_tokens
 from recordkit.operators.validation import filter_well_formed, malformed_rows, reject_reason
@@ -23,15 +31,21 @@ from recordkit.operators.validation import filter_well_formed, malformed_rows, r
 __all__ = [
     "approx_distinct",
     "approx_quantiles",
+    "as_of",
     "bottom_n_per_group",
     "anti_join",
+    "connected_components",
     "distinct_keys",
     "explode_tokens",
     "filter_numeric_tokens",
     "filter_well_formed",
     "heavy_hitters",
+    "last_of_each_day",
     "malformed_rows",
+    "merged_periods",
     "numeric_mean",
+    "one_edit_apart",
+    "places_within_groups",
     "project_fields",
     "rank_within_groups",
     "reject_reason",
@@ -40,6 +54,7 @@ __all__ = [
     "semi_join",
     "shard_by_key",
     "sorted_values_per_group",
+    "timelines",
     "top_n_per_group",
     "truncated_mean",
     "with_shard_positions",

@@ -13,10 +13,10 @@ from recordkit.operators.aggregates import truncated_mean
 from recordkit.operators.projection import project_fields
 from recordkit.operators.ranking import places_within_groups
 from recordkit.plans.records import score_lines
-from recordkit.plans.runs import JobRun, materialize, require_new, write_report
+from recordkit.plans.runs import JobRun, require_new, write_report
 from recordkit.plans.sql import SCORE_LINES_CTE, fields_sql
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import materialize, read_table
 
 
 def run_class_standings(spark: SparkSession, lines: DataFrame, out: str) -> JobRun:

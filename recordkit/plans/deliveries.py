@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from recordkit.operators.aggregates import word_count
 from recordkit.operators.ranking import rank_within_groups
-from recordkit.plans.runs import JobRun, materialize, require_new, write_report
+from recordkit.plans.runs import JobRun, require_new, write_report
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import LINE_TABLES, read_table
+from recordkit.sources.tables import LINE_TABLES, materialize, read_table
 
 
 def run_delivery_audit(spark: SparkSession, feeds: dict[str, DataFrame], out: str) -> JobRun:

@@ -27,7 +27,7 @@ from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import n_per_group_from_counts
 from recordkit.operators.validation import reject_reason
 from recordkit.plans.records import ROSTER_SPEC, key_rows, parse_grade_records
-from recordkit.plans.runs import JobRun, materialize, require_new
+from recordkit.plans.runs import JobRun, require_new
 from recordkit.plans.sql import (
     GRADE_FIELDS_CTE,
     fields_sql,
@@ -37,7 +37,7 @@ from recordkit.plans.sql import (
 )
 from recordkit.session import new_output_dir
 from recordkit.sources.sinks import sink_delimited
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import materialize, read_table
 
 log = logging.getLogger(__name__)
 

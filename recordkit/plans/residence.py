@@ -13,10 +13,10 @@ from recordkit.operators.aggregates import truncated_mean
 from recordkit.operators.history import as_of, last_of_each_day, merged_periods, timelines
 from recordkit.operators.projection import project_fields
 from recordkit.plans.records import LINE_ORDER, once_per_line, residence_by_student, score_lines
-from recordkit.plans.runs import JobRun, materialize, require_new, write_report
+from recordkit.plans.runs import JobRun, require_new, write_report
 from recordkit.plans.sql import LINE_ORDER_SQL, RESIDENCE_NOW_CTE, SCORE_LINES_CTE, fields_sql, once_per_line_sql
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import materialize, read_table
 
 
 def run_region_scores(spark: SparkSession, grades: DataFrame, residence: DataFrame, out: str) -> JobRun:

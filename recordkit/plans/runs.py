@@ -1,4 +1,4 @@
-"""What batch jobs share: their result, a check of their outputs, and stored tables."""
+"""What batch jobs share: their result, and a check of their outputs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordkit.session import new_output_dir
 from recordkit.sources.tables import read_if_exists
 
 
@@ -26,17 +25,6 @@ def require_new(spark: SparkSession, *outputs: str | None) -> None:
             raise FileExistsError(f"output folder exists: {path}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared scratch folder and read it back.
-
-    What reads it is computed from one result, and joins with it are planned by its real
-    size: a small table is broadcast, and a hot key of a large one can be split.
-    """
-    path = new_output_dir(df.sparkSession, f"{name}-table")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_report(df: DataFrame, out: str) -> JobRun:
     """Write ``df`` as a Parquet table at ``out``, which must not exist, and read it back.
 

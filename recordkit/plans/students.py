@@ -15,10 +15,10 @@ from recordkit.operators.projection import project_fields
 from recordkit.operators.similar import one_edit_apart
 from recordkit.plans.classes import plain_class_name
 from recordkit.plans.records import GRADE_SPEC, LINE_ORDER, ROSTER_SPEC, once_per_line, score_lines
-from recordkit.plans.runs import JobRun, materialize, require_new, write_report
+from recordkit.plans.runs import JobRun, require_new, write_report
 from recordkit.plans.sql import GRADE_FIELDS_CTE, RESIDENCE_NOW_CTE, SCORE_LINES_CTE, fields_sql, once_per_line_sql
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import read_table
+from recordkit.sources.tables import materialize, read_table
 
 
 def run_student_profile(spark: SparkSession, roster: DataFrame, grades: DataFrame, residence: DataFrame,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from recordkit.session import new_output_dir
+
 LINE_TABLES = ("grade_lines", "roster_lines", "residence_lines", "word_lines", "number_lines")
 
 
@@ -31,3 +33,14 @@ def read_if_exists(spark: SparkSession, path: str, kind: str = "parquet") -> Dat
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared scratch folder and read it back.
+
+    What reads it is computed from one result, and joins with it are planned by its real
+    size: a small table is broadcast, and a hot key of a large one can be split.
+    """
+    path = new_output_dir(df.sparkSession, f"{name}-table")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
