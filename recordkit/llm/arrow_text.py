@@ -76,16 +76,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end, first word of each text and the end) for all words.
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, first word of each text and the end) for all words.
 
-    Words are runs of bytes that aren't in ``gaps`` (ASCII white space); ASCII letters hash
-    alike in either case. A word never spans two texts.
+    Words are runs of bytes that aren't in ``gaps`` (ASCII white space). A word never spans
+    two texts.
     """
     if not len(data):
         none = np.zeros(0, np.int64)
-        return none.view(np.uint64), none, none, np.zeros(len(offsets), np.int64)
+        return none, none, np.zeros(len(offsets), np.int64)
     inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -96,10 +96,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     lasts = offsets[1:][offsets[1:] > 0] - 1
     ends[lasts] = inside[lasts]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return start, end, np.searchsorted(start, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end, first word of each text and the end) for all words, as
+    :func:`word_bounds` finds them; ASCII letters hash alike in either case."""
+    start, end, first = word_bounds(data, offsets, gaps)
+    if not len(data):
+        return np.zeros(0, np.uint64), start, end, first
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _power_table(_POWER_BASE, len(data)), out=sums[1:])
     value = (sums[end] - sums[start]) * _power_table(_POWER_INVERSE, len(data))[start]
-    return mix(value), start, end, np.searchsorted(start, offsets)
+    return mix(value), start, end, first
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from recordkit.llm.bpe import tokenize
 from recordkit.llm.exact_dedup import exact_duplicates
 from recordkit.llm.exact_search import top_k
+from recordkit.llm.fill_middle import fill_in_middle, restored
 from recordkit.llm.html_text import extract_text
 from recordkit.llm.jaccard_join import jaccard_groups
 from recordkit.llm.licenses import find_licences
 from recordkit.llm.mixing import mix_sources
 from recordkit.llm.quality import score_texts
+from recordkit.llm.simhash import simhash_groups
 from recordkit.llm.storage import stored
 from recordkit.llm.url_filter import host_of, judge_urls, path_of
 from recordkit.llm.warc import index_archives, read_records, with_revisits, write_archives
@@ -144,3 +146,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its place."""
     return find_licences(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def similar_fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    return simhash_groups(read_table(spark, folder, "documents"), "doc_id", "text").drop("row_key")
+
+
+def middle_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with digests of the sample and of the
+    text rebuilt from it."""
+    samples = fill_in_middle(read_table(spark, folder, "documents"), "doc_id", "text")
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
