@@ -8,8 +8,11 @@ passage do, can't have a link and is set aside. The others that share a fragment
 or through others, form a family; within it the overlap of every pair is counted fragment by
 fragment and summed. No link is missed and none is estimated.
 
-Equal shingle sets are joined up front and compared once. Large families are dealt out in
-tiles of bounded size, and a tile returns a spanning forest of its links, never its pairs.
+Equal shingle sets are joined up front and compared once. Large families are cut into blocks of
+bounded size. Each block is compared within itself and with a few pivots of the family, which
+joins most of a family of near copies into one group. Only the texts outside of its largest
+group then meet the other blocks, so the work grows with the family and not with its square.
+A block returns a spanning forest of its links, never its pairs.
 """
 
 from __future__ import annotations
@@ -20,17 +23,20 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.llm.arrow_text import mix, shingle_sets, slices
-from recordkit.llm.components import connected_components
 from recordkit.llm.selection import row_key, without_rows
-from recordkit.llm.storage import stored
+from recordkit.operators.graphs import connected_components
 from recordkit.operators.joins import semi_join
+from recordkit.sources.tables import materialize
 
-# Texts of one side of a tile, and shingles counted at once within a tile.
+# Most texts and about the most shingles of a block, texts of a family that all its blocks are
+# compared with, and shingles counted at once within a tile.
 TILE_TEXTS = 1024
+TILE_SHINGLES = 4_000_000
+PIVOTS = 4
 FRAGMENT_COLUMNS = 4096
 # Shingles of at most so many texts in a tile are counted pair by pair, others by matrix.
 RARE = 48
@@ -180,10 +186,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _members(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, bounds in _sets(batches, words):
-            node, whole = set_fingerprints(hashes, bounds)
+        for rows, hashes, bounds in _sets(batches, words):
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(node), whole, lists], ["node", "set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("set_key", "family", "tiles")), lists],
+                                             ["set_key", "family", "tiles", "shingles"])
     return run
 
 
@@ -240,6 +246,45 @@ def _tile_links(per_hundred: int):
     return run
 
 
+def _placed(described: DataFrame, families: DataFrame) -> DataFrame:
+    """One text of each set that belongs to a family, with its block and the family's pivots."""
+    texts = described.join(families.withColumnRenamed("component", "family"), "node").groupBy("set_key", "family").agg(
+        F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"))
+    texts = materialize(texts, "family_texts")
+    blocks = F.greatest(F.count(F.lit(1)) / TILE_TEXTS, F.sum("n_shingles") / TILE_SHINGLES)
+    pivots = F.array(*[F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)])
+    sizes = materialize(texts.groupBy("family").agg(F.ceil(blocks).cast("int").alias("n_blocks"), pivots.alias("pivots")),
+                        "family_sizes")
+    block = F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int")
+    return materialize(texts.join(sizes, "family").withColumn("block", block), "family_blocks")
+
+
+def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The tiles in which texts outside of their family's largest group meet all others of the
+    family; None if there are no such texts."""
+    grouped = materialize(placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")), "family_groups")
+    largest = grouped.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    blocks = F.ceil((F.col("all") - F.col("most")) / F.col("all") * F.col("n_blocks")).cast("int")
+    left = materialize(largest.where("most < all"), "family_largest")
+    if left.isEmpty():
+        return None
+    texts = grouped.join(left, "family").withColumn("n_apart", blocks)
+
+    def tiles(first: Column, second: Column) -> Column:
+        return F.flatten(F.transform(first, lambda i: F.transform(second, lambda j: F.concat_ws("-", i, j))))
+
+    def every(n: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    own = F.array(F.pmod(F.xxhash64("set_key", F.lit(PIVOTS)), F.col("n_apart")).cast("int"))
+    met = tiles(every("n_apart"), F.array("block"))
+    meets = F.when(F.col("component") != F.col("largest"), tiles(own, every("n_blocks"))).otherwise(
+        F.array().cast("array<string>"))
+    return texts.select("text_key", "set_key", "family", F.array_union(met, meets).alias("tiles"))
+
+
 def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
                    per_hundred: int = 80) -> DataFrame:
     """[id_col, n_shingles, component_id, row_key] for every row of ``texts``.
@@ -261,47 +306,45 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
     keyed = source.withColumn("text_key", F.xxhash64("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
-    described = stored(keyed.mapInArrow(
+    described = materialize(keyed.mapInArrow(
         _describe(words),
         f"id {id_type}, row_key bigint, text_key bigint, n_shingles bigint, node bigint, set_key binary"), "shingle_sets")
     def shared(signatures: DataFrame) -> DataFrame:
         return signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
             _shared, "signature bigint, node bigint, need bigint, least bigint")
 
-    met = stored(shared(source.select("text").mapInArrow(
+    met = materialize(shared(source.select("text").mapInArrow(
         _signatures(words, bands), "signature bigint, node bigint, need bigint")), "shared_fragments")
     able = met.groupBy("node", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need % 4294967296")
     met = met.join(able, ["node", "need"], "left_semi").select("signature", "node", "need")
     edges = shared(met).select("node", "least").distinct()
-    families = stored(connected_components(edges, "node", "least"), "families")
-
-    # One text of each set that belongs to a family, with its shingles.
-    wanted = described.join(families, "node", "left_semi").groupBy("set_key").agg(
-        F.min("text_key").alias("text_key"))
-    members = (
-        semi_join(keyed, stored(wanted.select("text_key"), "family_texts"), "text_key")
-        .groupBy("text_key").agg(F.first("text").alias("text")).select("text")
-        .mapInArrow(_members(words), "node bigint, set_key binary, shingles array<bigint>")
-    )
-    blocks = families.groupBy(F.col("component").alias("family")).agg(
-        F.ceil(F.count(F.lit(1)) / TILE_TEXTS).cast("int").alias("n_blocks"))
-    dealt = families.withColumnRenamed("component", "family").join(blocks, "family")
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    tiles = (
-        members.join(dealt, "node")
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int"))
-        .withColumn("other", other)
-        .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                "set_key", "shingles")
-    )
-    links = tiles.groupBy("family", "i", "j").applyInArrow(_tile_links(per_hundred), "a binary, b binary")
-    groups = connected_components(links, "a", "b")
+    families = materialize(connected_components(edges, "node", "least"), "families")
+
+    placed = _placed(described, families)
+
+    def links(texts: DataFrame) -> DataFrame:
+        """Links within the tiles that ``texts`` ([text_key, set_key, family, tiles]) are in."""
+        dealt = (
+            semi_join(keyed, texts, "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
+            .join(texts, "text_key").select("text", "set_key", "family", "tiles")
+            .mapInArrow(_members(words), "set_key binary, family bigint, tiles array<string>, shingles array<bigint>")
+            .select("set_key", "family", F.explode("tiles").alias("tile"), "shingles")
+        )
+        return materialize(dealt.groupBy("family", "tile").applyInArrow(_tile_links(per_hundred), "a binary, b binary"), "links")
+
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    own = F.when(F.array_contains("pivots", F.col("set_key")), every_block).otherwise(F.array("block"))
+    found = links(placed.select("text_key", "set_key", "family", own.cast("array<string>").alias("tiles")))
+    groups = connected_components(found, "a", "b")
+    apart = _apart(placed.where("n_blocks > 1"), groups)
+    if apart is not None:
+        groups = connected_components(found.unionByName(links(apart)), "a", "b")
 
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least_id"))
     rooted = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     least = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    labelled = stored(rooted.join(least, "component").select("set_key", "component_id"), "set_groups")
+    labelled = materialize(rooted.join(least, "component").select("set_key", "component_id"), "set_groups")
     return (
         described.join(labelled, "set_key", "left")
         .select(F.col("id").alias(id_col), "n_shingles",
@@ -312,5 +355,5 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
 def without_near_duplicates(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
                             per_hundred: int = 80) -> DataFrame:
     """``texts`` with the row of the smallest id left of each group; columns unchanged."""
-    groups = stored(jaccard_groups(texts, id_col, text_col, words, per_hundred), "near_duplicates")
+    groups = materialize(jaccard_groups(texts, id_col, text_col, words, per_hundred), "near_duplicates")
     return without_rows(texts, groups.where(f"not ({id_col} <=> component_id)"), id_col, text_col)
