@@ -113,7 +113,9 @@ def exact_duplicates(texts: DataFrame, id_col: str, text_col: str,
     # Only texts that met by chance need their digest to be told apart.
     split = described.join(differing, key, "left").withColumn(
         "told_by", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
-    groups = split.groupBy(*key, "told_by").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that adaptive execution can split a group with very many copies in the join.
+    groups = stored(split.groupBy(*key, "told_by").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                    "copy_groups")
     return split.join(groups, [*key, "told_by"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "row_key")
