@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.storage import stored
 
-QUERY_BLOCK = 512
+# Components of the queries of a block, and vectors of a block. Every vector is sent once for
+# each block of queries, so those are as large as a task's memory allows.
+QUERY_VALUES = 4_000_000
 VECTOR_BLOCK = 8192
 
 
@@ -53,7 +55,8 @@ def _search(k: int):
             vector_id = vector_id[order]
             terms = postings(vectors.column("vector").combine_chunks().take(pa.array(order)))
             score = np.empty(len(vector_id), np.int64)
-            for own, weights in zip(query_id.tolist(), queries.column("vector").to_pylist()):
+            for own, asked in zip(query_id.tolist(), queries.column("vector")):
+                weights = asked.as_py()
                 score[:] = 0
                 for term, rows, posted in terms:
                     if term < len(weights) and weights[term]:
@@ -86,8 +89,9 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str, vector_col: str, k:
     usable = vectors.where(F.col(id_col).isNotNull() & finite)
     rows = stored(usable.select(F.col(id_col).cast("bigint").alias("id"), is_query.alias("asks"),
                                 whole.alias("vector")).distinct(), "vectors")
-    count = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asking")).first()
-    n_queries = max(1, math.ceil(count["asking"] / QUERY_BLOCK))
+    values = F.sum(F.when(F.col("asks"), F.size("vector") + 1))
+    count = rows.agg(F.count(F.lit(1)).alias("all"), values.alias("asking")).first()
+    n_queries = max(1, math.ceil((count["asking"] or 0) / QUERY_VALUES))
     n_vectors = max(1, math.ceil(count["all"] / VECTOR_BLOCK))
 
     # Blocks of queries against blocks of vectors: each pair of blocks is one group.

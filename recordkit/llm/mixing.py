@@ -33,7 +33,8 @@ def _weight(weights: dict[str, float] | None, value: Column) -> Column:
     chosen = F.lit(None).cast("double")
     for name, weight in weights.items():
         chosen = F.when(value == name, F.lit(float(weight))).otherwise(chosen)
-    return F.coalesce(chosen, F.lit(float(min(weights.values()))))
+    lightest = min((float(w) for w in weights.values() if w > 0), default=0.0)
+    return F.coalesce(chosen, F.lit(lightest))
 
 
 def _share(nodes: DataFrame, parents: list[str]) -> DataFrame:
@@ -61,8 +62,11 @@ def _share(nodes: DataFrame, parents: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float,
                  weights: dict[str, dict[str, float]] | None = None, epochs: int = 4) -> DataFrame:
-    """[*levels, tokens, budget] for leaves with their ``tokens``."""
+    """[*levels, tokens, budget] for leaves with their ``tokens``. Leaves below a branch of
+    weight 0 are left out."""
     weights = weights or {}
+    for level in levels:
+        leaves = leaves.where(_weight(weights.get(level), F.col(level)) > 0)
     shared = leaves.select(F.lit(0).alias("root"), *levels, "tokens",
                            (F.col("tokens") * epochs).cast("double").alias("leaf_capacity"))
     total = shared.agg(F.sum("leaf_capacity")).first()[0] or 0.0
@@ -88,8 +92,9 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], id_col: str, te
     ``levels`` names the levels of the tree from the top and how each is computed from a
     row; a NULL counts as a value of its own. ``weights`` gives, for a level, the weight
     of each of its values; a level without an entry weighs all values alike, and a value
-    without one weighs as the lightest. ``budget`` is the number of words to draw (all
-    there are, if None); no document is drawn more than ``epochs`` times.
+    without one weighs as the lightest above 0. A weight of 0 leaves a value out; if nothing
+    is left, no document is drawn. ``budget`` is the number of words to draw (all there are,
+    if None); no document is drawn more than ``epochs`` times.
 
     A leaf's draw ends with the last document that lies at least half within its budget. Texts that
     are NULL or empty have no words: they are drawn in whole epochs, and wherever they
@@ -105,11 +110,14 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], id_col: str, te
 
     parsed = F.from_json("leaf", ", ".join(f"`{n}` string" for n in names))
     leaves = slim.groupBy("leaf").agg(F.sum("words").alias("tokens"))
-    leaves = leaves.select(*[parsed[n].alias(n) for n in names], "tokens")
+    # Levels are numbered, as their names could be those of other columns.
+    numbered = {n: f"level{i}" for i, n in enumerate(names)}
+    leaves = leaves.select(*[parsed[n].alias(level) for n, level in numbered.items()], "tokens")
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0
-    budgets = leaf_budgets(leaves, names, budget, weights, epochs).select(
-        F.to_json(F.struct(*names)).alias("leaf"), "tokens", "budget")
+    by_number = {numbered[n]: w for n, w in (weights or {}).items() if n in numbered}
+    budgets = leaf_budgets(leaves, list(numbered.values()), budget, by_number, epochs).select(
+        F.to_json(F.struct(*[F.col(level).alias(n) for n, level in numbered.items()])).alias("leaf"), "tokens", "budget")
     budgets = stored(budgets.select(
         "leaf", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1)
         .cast("int").alias("whole"), "tokens", "budget"
@@ -137,9 +145,11 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], id_col: str, te
     plan = stored(budgets.join(ends.select("leaf", "earlier"), "leaf", "left").join(cut, "leaf", "left").select(
         "leaf", "whole", F.coalesce("end", "earlier").alias("end")), "mix_plan")
 
-    taken = documents.withColumn("mix_leaf", leaf)
-    taken = taken.join(plan.withColumnRenamed("leaf", "mix_leaf"), "mix_leaf")
-    more = F.coalesce(F.xxhash64(F.lit(seed), "whole", F.col(id_col)) <= F.col("end"), F.lit(False)).cast("int")
-    drawn = F.explode(F.slice(F.sequence(F.lit(0), F.col("whole")), F.lit(1), F.col("whole") + more))
+    # Only names that ``documents`` can't have are added.
+    taken = documents.withColumn("mix_leaf", leaf).join(
+        plan.select(F.col("leaf").alias("mix_leaf"), F.struct("whole", "end").alias("mix_epoch")), "mix_leaf")
+    whole, end = F.col("mix_epoch.whole"), F.col("mix_epoch.end")
+    more = F.coalesce(F.xxhash64(F.lit(seed), whole, F.col(id_col)) <= end, F.lit(False)).cast("int")
+    drawn = F.explode(F.slice(F.sequence(F.lit(0), whole), F.lit(1), whole + more))
     return taken.withColumn("mix_epoch", drawn).withColumn("mix_tokens", word_count(text_col)).select(
         *documents.columns, *added)

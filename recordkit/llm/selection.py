@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from recordkit.operators.joins import anti_join, semi_join
 
-_KEY = "_row_key"
+
+def _free_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` doesn't have."""
+    return "_" * (1 + max(map(len, rows.columns), default=0))
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -17,13 +20,15 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def without_rows(rows: DataFrame, rejected: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``rows`` except those whose key occurs in ``rejected.row_key``; columns unchanged."""
-    keyed = rows.withColumn(_KEY, row_key(id_col, text_col))
-    return anti_join(keyed, rejected.select(F.col("row_key").alias(_KEY)), _KEY).drop(_KEY)
+    key = _free_name(rows)
+    keyed = rows.withColumn(key, row_key(id_col, text_col))
+    return anti_join(keyed, rejected.select(F.col("row_key").alias(key)), key).drop(key)
 
 
 def once_each(rows: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``rows`` with a single row left for every key in ``repeated.row_key``."""
-    keyed = rows.withColumn(_KEY, row_key(id_col, text_col))
-    keys = repeated.select(F.col("row_key").alias(_KEY))
-    single = semi_join(keyed, keys, _KEY).dropDuplicates([_KEY])
-    return anti_join(keyed, keys, _KEY).unionByName(single).drop(_KEY)
+    key = _free_name(rows)
+    keyed = rows.withColumn(key, row_key(id_col, text_col))
+    keys = repeated.select(F.col("row_key").alias(key))
+    single = semi_join(keyed, keys, key).dropDuplicates([key])
+    return anti_join(keyed, keys, key).unionByName(single).drop(key)

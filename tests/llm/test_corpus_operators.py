@@ -171,6 +171,27 @@ def test_mixture_meets_its_weights(spark):
         docs.repartition(7), levels, "doc_id", "text", {"source": {"big": 0.75, "small": 0.25}}, budget=20_000).collect())
 
 
+def test_mixture_leaves_out_weight_zero_and_allows_any_column_name(spark):
+    rows = [(i, "w " * 5, "abc"[i % 3], i, i, i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string, whole int, end int, leaf int")
+    levels = {"tokens": F.col("tokens"), "end": F.lit("x")}
+
+    def drawn(weights):
+        return mix_sources(docs, levels, "doc_id", "text", {"tokens": weights}, budget=600)
+
+    some = drawn({"a": 0, "b": 1})
+    assert some.columns == [*docs.columns, "mix_leaf", "mix_epoch", "mix_tokens"]
+    assert Counter(r["tokens"] for r in some.collect()) == {"b": 60, "c": 60}
+    assert all(r["whole"] == r["end"] == r["doc_id"] for r in some.collect())
+    assert drawn({"a": 0, "b": 0, "c": 0}).collect() == []
+
+
+def test_dropped_rows_leave_all_columns(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "A", "y"), (2, "A", "y"), (3, "b", "z")], "doc_id long, text string, _row_key string")
+    left = without_duplicates(docs, "doc_id", "text")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [(2, "A", "y"), (3, "b", "z")]
+
+
 def test_small_leaves_draw_the_whole_start_of_their_order(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.choice((0, 1, 5, 40, 300)), f"s{i % 60}") for i in range(1500)]

@@ -16,7 +16,7 @@ from recordkit.llm.warc import index_archives, read_records, with_revisits, writ
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr("recordkit.llm.exact_search.VECTOR_BLOCK", 100)
-    monkeypatch.setattr("recordkit.llm.exact_search.QUERY_BLOCK", 7)
+    monkeypatch.setattr("recordkit.llm.exact_search.QUERY_VALUES", 40)
     rng = np.random.default_rng(4)
     values = np.round(rng.normal(size=(400, 6)) * (rng.random((400, 6)) < 0.5), 1)  # sparse, with many ties
     rows = [(i, v.tolist(), 0) for i, v in enumerate(values)]
