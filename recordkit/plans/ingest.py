@@ -19,6 +19,7 @@ replaces its files, and the result equals a single load of all deliveries.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,14 @@ def merge_batch(spark: SparkSession, batch_lines: DataFrame, batch: int, target:
         classified.unpersist()
 
 
+def _arrived_in(rows: DataFrame, month: datetime) -> DataFrame:
+    """``rows`` of one arrival month. As a range of times the condition reaches the scan, which
+    skips all parts of a file outside of it."""
+    following = (month.replace(day=1) + timedelta(days=32)).replace(day=1)
+    start, end = (F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in (month, following))
+    return rows.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+
+
 def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quarantine: str,
                        commits: str) -> list[int]:
     """Load the deliveries of ``lines`` that aren't loaded yet; returns the batches written."""
@@ -124,8 +133,7 @@ def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quara
         for start in months:
             last = _committed(spark, commits).agg(F.max("batch")).first()[0]
             batch = 0 if last is None else last + 1
-            due = semi_join(lines, fresh.where(month.eqNullSafe(F.lit(start).cast("timestamp_ntz"))),
-                            ["file_name", "arrived_at"])
+            due = semi_join(_arrived_in(lines, start), _arrived_in(fresh, start), ["file_name", "arrived_at"])
             merge_batch(spark, due, batch, target, quarantine, commits)
             log.info("grade ingest: committed batch %s", batch)
             loaded.append(batch)

@@ -229,3 +229,18 @@ def test_sorted_values_in_run_length_form(spark):
             for r in sorted_values_per_group(records, ["class_name"], "score", expand=False).collect()}
     assert runs["A"] == [(9, 1), (60, 1), (70, 2), (85, 1), (90, 1), (100, 1)]
     assert runs["C"] == [(40, 1), (50, 1)]
+
+
+def test_hidden_files_are_skipped_whatever_the_folder_is_called(spark, tmp_path):
+    folder = tmp_path / "my files+100%"
+    folder.mkdir()
+    write_lines(folder / "_h=1.txt", ["hidden"])
+    write_lines(folder / "a b=2.txt", ["seen\tx"])
+    assert [r["value"] for r in scan_lines(spark, str(folder)).collect()] == ["seen\tx"]
+    assert scan_delimited(spark, str(folder), ["a", "b", "c"]).collect() == [("seen", "x", None)]
+
+
+def test_a_single_file_is_returned_under_its_name(spark, tmp_path):
+    path = write_lines(tmp_path / "one file.txt", ["a"])
+    assert [tuple(r) for r in scan_file_text(spark, path).collect()] == [("one file.txt", "a\n")]
+    assert [r["path"] for r in scan_file_bytes(spark, path).collect()] == ["one file.txt"]

@@ -84,3 +84,10 @@ def test_a_batch_writes_one_file_per_block(spark, lines, tmp_path):
     blocks = spark.createDataFrame([(0, 0)], "batch int, block bigint")
     plan = ingest._current_rows(spark, paths[0], blocks)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan
+
+
+def test_a_batch_scans_only_its_month(spark, lines, tmp_path):
+    lines.write.parquet(str(tmp_path / "lines"))
+    due = ingest._arrived_in(spark.read.parquet(str(tmp_path / "lines")), datetime(2026, 10, 1))
+    assert {r["arrived_at"] for r in due.collect()} == {OCTOBER, datetime(2026, 10, 6)}
+    assert "GreaterThanOrEqual(arrived_at,2026-10-01T00:00)" in due._jdf.queryExecution().executedPlan().toString()
