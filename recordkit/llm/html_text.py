@@ -12,12 +12,15 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordkit.llm.arrow_text import slices
 from recordkit.llm.url_filter import host_of, path_of
+from recordkit.sources.tables import materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)|iframe|textarea|"
@@ -28,12 +31,12 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav aside footer form head button menu dialog".split())
+_FURNITURE = frozenset("nav aside footer head button menu dialog".split())
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|comment|comments|"
     r"complementary|consent|contentinfo|cookie|cookies|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|related|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|toolbar|widget)"
-    r"(?:$|[\s_-])", re.I)
+    r"popup|promo|related|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|toolbar)"
+    r"(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])", re.I)
 _COMMENT_NAMES = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
 # Names like "has-sidebar" or "comments-open" tell what a page has, not what the element is.
 _STATES = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-]\S+|comments?[_-](?:open|closed)(?!\S))", re.I)
@@ -41,6 +44,8 @@ _IN_HEAD = frozenset("script style noscript template title".split())
 _ARTICLE_NAMES = re.compile(r"(?:^|\s)(?:main|article|articleBody|article-body|post-body|entry-content|post-content|article-content)(?:$|\s)")
 
 FURNITURE, PLAIN, ARTICLE = 0, 1, 2
+# Text in a form that isn't in an article: some sites wrap whole pages in one.
+FORM = -1 << 20
 
 
 def _kind(tag: str, attributes: str, within: int, wrappers: int) -> tuple[int, int]:
@@ -59,9 +64,11 @@ def _kind(tag: str, attributes: str, within: int, wrappers: int) -> tuple[int, i
         if _COMMENT_NAMES.search(names):
             return FURNITURE, -1
         return (ARTICLE, 0) if tag == "main" or not wrappers else (-wrappers, wrappers)
+    if tag == "form":
+        return (FORM, 0) if within in (PLAIN, FORM) else (FURNITURE, -1)
     if within == FURNITURE:
         return FURNITURE, wrappers + bool(_FURNITURE_NAMES.search(names))
-    if tag == "header" and within == PLAIN:
+    if tag == "header" and within in (PLAIN, FORM):
         return FURNITURE, -1
     if names and tag not in ("body", "html") and _FURNITURE_NAMES.search(names):
         return FURNITURE, -1 if _COMMENT_NAMES.search(names) else wrappers + 1
@@ -69,11 +76,16 @@ def _kind(tag: str, attributes: str, within: int, wrappers: int) -> tuple[int, i
 
 
 def _settled(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
-    """Lines of articles in wrappers become article or furniture.
+    """Lines of forms become plain text or furniture, those of articles in wrappers article or
+    furniture.
 
-    If a page has no other article, and more text in the outermost of these than plain
-    text, their wrapper is the page's layout and not a sidebar or the like.
+    A form with more text than there is outside of forms holds the page. If a page has no
+    other article, and more text in the outermost of those in wrappers than plain text, their
+    wrapper is the page's layout and not a sidebar or the like.
     """
+    if any(kind == FORM for _, kind in lines):
+        inside, outside = (sum(len(x) for x, kind in lines if kind == k) for k in (FORM, PLAIN))
+        lines = [(x, kind if kind != FORM else PLAIN if inside > outside else FURNITURE) for x, kind in lines]
     outermost = max((kind for _, kind in lines if kind < 0), default=0)
     if not outermost:
         return lines
@@ -88,11 +100,12 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     lines: list[tuple[str, int]] = []
     open_elements: list[tuple[str, int, int]] = []
     kind, wrappers, parts = PLAIN, 0, []
+    aside = False  # within a paragraph that is a notice or the like
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
         if line:
-            lines.append((line, kind))
+            lines.append((line, FURNITURE if aside else kind))
         parts.clear()
 
     for token in _TOKEN.finditer(page):
@@ -115,6 +128,8 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         tag = tag.lower()
         if tag in _BLOCKS:
             end_block()
+            # The end tag of a paragraph may be left out, so any other block ends it.
+            aside = tag == "p" and not token[2] and "=" in token[4] and _kind(tag, token[4], kind, wrappers)[0] == FURNITURE
         elif tag in ("br", "td", "th", "img", "option"):
             parts.append(" ")
         if token[2]:
@@ -138,8 +153,12 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
 
-    One bit per line of ``b`` and one whole-number operation per line of ``a``.
+    One bit per line of ``b`` and one whole-number operation per line of ``a``. Lines that only
+    one of them has are left out first.
     """
+    common = set(a).intersection(b)
+    kept = [i for i, line in enumerate(a) if line in common]
+    a, b = [a[i] for i in kept], [line for line in b if line in common]
     places: dict[str, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
@@ -155,7 +174,7 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
         while j and states[i + 1] >> (j - 1) & 1:
             j -= 1
         if j and states[i] >> (j - 1) & 1:
-            found.add(i)
+            found.add(kept[i])
             j -= 1
     return found
 
@@ -176,37 +195,71 @@ def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
     return "\n".join(x for x, kind in lines if kind == best and kind != FURNITURE)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by host and path: a page's neighbour is the one before it, or for
-    the first of a host the one after it."""
-    def rows():
-        for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "html")))
-
-    def texts():
-        waiting, before = None, None
-        for page_id, url, host, page in rows():
-            lines = text_lines(page or "")
-            if waiting:
-                yield waiting[0], waiting[1], main_text(waiting[3], lines if waiting[2] == host else None)
-                waiting = None
-            if before and before[0] == host:
-                yield page_id, url, main_text(lines, before[1])
-            else:
-                waiting = (page_id, url, host, lines)
-            before = (host, lines)
-        if waiting:
-            yield waiting[0], waiting[1], main_text(waiting[3], None)
+PAGE = ["id", "url", "host", "path", "lines", "kinds"]
+FOUND = "id bigint, url string, host string, path string, lines array<string>, kinds array<tinyint>, text string, wanted boolean"
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, b in slices(batch.column("html")):
+            rows = batch.slice(a, b - a)
+            pages = [list(zip(*text_lines(page or ""))) or [(), ()] for page in rows.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in PAGE[:4]), pa.array([p[0] for p in pages], pa.list_(pa.string())),
+                 pa.array([p[1] for p in pages], pa.list_(pa.int8()))], PAGE)
+
+
+def _with_neighbours(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[tuple, tuple | None, bool, bool]]:
+    """(page, neighbour, whether it is one of the first two, whether it is the last) for pages
+    sorted by host and path. The neighbour is the page before, or for the first of a host the
+    one after it."""
+    parts = (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256))
+    pages = (page for part in parts for page in zip(*(part.column(c).to_pylist() for c in columns)))
+    before, n = None, 0
+    page = next(pages, None)
+    while page is not None:
+        after, n = next(pages, None), n + 1
+        near = next((p for p in (before, after) if p is not None and p[2] == page[2]), None)
+        yield page, near, n <= 2, after is None
+        before, page = page, after
+
+
+def _text(page: tuple, near: tuple | None) -> str:
+    return main_text(list(zip(page[4], page[5])), near and list(zip(near[4], near[5])))
 
+
+def _batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), *[pa.string()] * 3, pa.list_(pa.string()), pa.list_(pa.int8()), pa.string(), pa.bool_()]
     found, size = [], 0
-    for row in texts():
-        found.append(row)
-        size += len(row[2])
-        if size > 4_000_000 or len(found) == 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["id", "url", "text"])
+    for row in chain(rows, [None]):
+        if row is not None:
+            found.append(row)
+            size += len(row[6] or "")
+        if found and (row is None or size > 4_000_000 or len(found) == 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], [*PAGE, "text", "wanted"])
             found, size = [], 0
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["id", "url", "text"])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages of a range. The neighbour of its first page, and of its last if that
+    is the first of a host, may lie in another range: these pages are handed on with their
+    lines and without a text, as are those that they may need for neighbours."""
+    def rows() -> Iterator[tuple]:
+        first = True
+        for page, near, early, last in _with_neighbours(batches, PAGE):
+            unsure = first or last and near is None
+            if not unsure:
+                yield *page[:2], None, None, None, None, _text(page, near), False
+            if early or last:
+                yield *page, None, unsure
+            first = False
+    return _batched(rows())
+
+
+def _extract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages whose neighbour lay in another range."""
+    return _batched((*page[:2], None, None, None, None, _text(page, near), False)
+                    for page, near, *_ in _with_neighbours(batches, [*PAGE, "wanted"]) if page[6])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -215,11 +268,16 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     A NULL or empty page has no text. Pages without a usable URL are neighbours of each
     other; repeated rows are each returned, and a copy never removes the text of another.
-    Hosts of any size are split over tasks by path. Other columns are not read.
+    Hosts of any size are split over tasks by path, and how they are split doesn't change a
+    text. Other columns are not read.
     """
     source = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"),
                           host_of(url_col).alias("host"), path_of(url_col).alias("path"),
                           F.col(html_col).cast("string").alias("html"))
-    near = source.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-    return near.select("id", "url", "host", "html").mapInArrow(_extract, "id bigint, url string, text string").select(
+    parsed = source.mapInArrow(_parse, FOUND.split(", text")[0])
+    near = parsed.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
+    found = materialize(near.mapInArrow(_extract, FOUND), "page_texts")
+    # Three pages of each range at most.
+    edges = found.where("text is null").repartition(1).sortWithinPartitions("host", "path", "id").select(*PAGE, "wanted")
+    return found.where("text is not null").unionByName(edges.mapInArrow(_extract_edges, FOUND)).select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

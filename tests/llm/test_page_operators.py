@@ -120,3 +120,34 @@ def test_rules_and_reputation(spark):
         ("a.example.net", "/en/1", "example.net/en/", "allow"), ("example.net", "/de/", "net/", "block"), ("xexample.net", "", None, "allow"),
         ("", "", None, "allow"), ("", "", None, "allow"), ("example.com", "/de", None, "allow"), ("example.com", "/de/", "example.com/de/", "block")]
     assert judge_urls(pages, outcomes.limit(0), "page_id", "url", rules).where("verdict = 'allow'").count() == 8
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<body><form id=f><div><h1>Head</h1>Body text</div><nav>Menu</nav><input></form><footer>Foot</footer>", "Head\nBody text"),
+    ("<body><form><header>Site</header><article><p>Text</article></form>", "Text"),
+    ("<body><div>Long enough text</div><form><label>Name</label><input></form>", "Long enough text"),
+    ("<body><article><p>Text<form>Sign up</form><p>more</article>", "Text\nmore"),
+    ("<body><div class='elementor-element elementor-widget'><p>Text</div><div class='widget widget_recent'>Recent</div>", "Text"),
+    ("<article><p>One<p class='notice'>We use <b>cookies</b><p>Two<p class=notice>x</p>Three</article>", "One\nTwo\nThree"),
+])
+def test_ordinary_pages_keep_their_text(page, text):
+    """Pages made up for the test."""
+    assert main_text(text_lines(page), None) == text
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 12, 40])
+def test_texts_do_not_depend_on_partitions(spark, partitions):
+    """Pages made up for the test, with a greeting that all pages of a site share."""
+    rows = [(i, f"http://h{i // 12}.org/p/{i:03}", f"<div>Welcome, reader</div><div>Text number {i} of the site</div>") for i in range(25)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    # The last page is alone on its site.
+    alone = "Welcome, reader\nText number 24 of the site"
+    assert got == {i: f"Text number {i} of the site" for i in range(24)} | {24: alone}
