@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -195,73 +196,77 @@ def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
     return "\n".join(x for x, kind in lines if kind == best and kind != FURNITURE)
 
 
-PAGE = ["id", "url", "host", "path", "lines", "kinds"]
-FOUND = "id bigint, url string, host string, path string, lines array<string>, kinds array<tinyint>, text string, wanted boolean"
+PARSED = "part int, id bigint, url string, host string, path string, lines array<string>, kinds array<tinyint>, own boolean"
 
+# Place of a page in the order of hosts and paths.
+Key = tuple[str, str, bool, int]
+
+
+def _key(host: str, path: str, page_id: int | None) -> Key:
+    return host, path, page_id is not None, page_id or 0
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in slices(batch.column("html")):
-            rows = batch.slice(a, b - a)
-            pages = [list(zip(*text_lines(page or ""))) or [(), ()] for page in rows.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in PAGE[:4]), pa.array([p[0] for p in pages], pa.list_(pa.string())),
-                 pa.array([p[1] for p in pages], pa.list_(pa.int8()))], PAGE)
 
+def _ranges(pages: DataFrame) -> tuple[list[Key], list[Key]]:
+    """First and last page of each range that the pages' hosts and paths are dealt into, two
+    keys for each task. Only hosts, paths and ids are shuffled for this."""
+    dealt = materialize(pages.select("host", "path", "id").repartitionByRange("host", "path", "id").withColumn(
+        "part", F.spark_partition_id()), "page_ranges")
+    place = F.struct("host", "path", "id")
+    ends = dealt.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).orderBy("part").collect()
+    return [_key(*r["first"]) for r in ends], [_key(*r["last"]) for r in ends]
 
-def _with_neighbours(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[tuple, tuple | None, bool, bool]]:
-    """(page, neighbour, whether it is one of the first two, whether it is the last) for pages
-    sorted by host and path. The neighbour is the page before, or for the first of a host the
-    one after it."""
-    parts = (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256))
-    pages = (page for part in parts for page in zip(*(part.column(c).to_pylist() for c in columns)))
-    before, n = None, 0
-    page = next(pages, None)
-    while page is not None:
-        after, n = next(pages, None), n + 1
-        near = next((p for p in (before, after) if p is not None and p[2] == page[2]), None)
-        yield page, near, n <= 2, after is None
-        before, page = page, after
 
+def _parse(firsts: list[Key], lasts: list[Key]):
+    """Lines of every page, with its range. The first and the last page of a range also go to
+    the range before and after, as neighbours of the pages there."""
+    names = [field.split()[0] for field in PARSED.split(", ")]
+    types = [pa.int32(), pa.int64(), *[pa.string()] * 3, pa.list_(pa.string()), pa.list_(pa.int8()), pa.bool_()]
 
-def _text(page: tuple, near: tuple | None) -> str:
-    return main_text(list(zip(page[4], page[5])), near and list(zip(near[4], near[5])))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("html")):
+                found = []
+                for page_id, url, host, path, page in zip(*(c.to_pylist() for c in batch.slice(a, b - a).columns)):
+                    lines, kinds = list(zip(*text_lines(page or ""))) or [(), ()]
+                    key = _key(host, path, page_id)
+                    part = bisect_right(firsts, key) - 1
+                    row = page_id, url, host, path, lines, kinds
+                    found.append((part, *row, True))
+                    if key == firsts[part] and part:
+                        found.append((part - 1, *row, False))
+                    if key == lasts[part] and part + 1 < len(firsts):
+                        found.append((part + 1, *row, False))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+    return run
 
 
-def _batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64(), *[pa.string()] * 3, pa.list_(pa.string()), pa.list_(pa.int8()), pa.string(), pa.bool_()]
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages come sorted by range, host and path. A page's neighbour is the one before it, or
+    for the first of a host the one after it."""
+    def texts() -> Iterator[tuple[int, str, str]]:
+        parts = (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256))
+        pages = (((part, host), own, page_id, url, list(zip(lines, kinds))) for columns in parts
+                 for part, page_id, url, host, _, lines, kinds, own in zip(*(c.to_pylist() for c in columns.columns)))
+        before, page = None, next(pages, None)
+        while page is not None:
+            after = next(pages, None)
+            site, own, page_id, url, lines = page
+            if own:
+                near = next((p[-1] for p in (before, after) if p is not None and p[0] == site), None)
+                yield page_id, url, main_text(lines, near)
+            before, page = page, after
+
     found, size = [], 0
-    for row in chain(rows, [None]):
+    for row in chain(texts(), [None]):
         if row is not None:
             found.append(row)
-            size += len(row[6] or "")
+            size += len(row[2])
         if found and (row is None or size > 4_000_000 or len(found) == 10_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], [*PAGE, "text", "wanted"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.string(), pa.string()))], ["id", "url", "text"])
             found, size = [], 0
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the pages of a range. The neighbour of its first page, and of its last if that
-    is the first of a host, may lie in another range: these pages are handed on with their
-    lines and without a text, as are those that they may need for neighbours."""
-    def rows() -> Iterator[tuple]:
-        first = True
-        for page, near, early, last in _with_neighbours(batches, PAGE):
-            unsure = first or last and near is None
-            if not unsure:
-                yield *page[:2], None, None, None, None, _text(page, near), False
-            if early or last:
-                yield *page, None, unsure
-            first = False
-    return _batched(rows())
-
-
-def _extract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the pages whose neighbour lay in another range."""
-    return _batched((*page[:2], None, None, None, None, _text(page, near), False)
-                    for page, near, *_ in _with_neighbours(batches, [*PAGE, "wanted"]) if page[6])
-
-
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """[id_col, url_col, text] for every row of ``pages``: the main text, one line per
     block; empty if there is none.
@@ -274,10 +279,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     source = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"),
                           host_of(url_col).alias("host"), path_of(url_col).alias("path"),
                           F.col(html_col).cast("string").alias("html"))
-    parsed = source.mapInArrow(_parse, FOUND.split(", text")[0])
-    near = parsed.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-    found = materialize(near.mapInArrow(_extract, FOUND), "page_texts")
-    # Three pages of each range at most.
-    edges = found.where("text is null").repartition(1).sortWithinPartitions("host", "path", "id").select(*PAGE, "wanted")
-    return found.where("text is not null").unionByName(edges.mapInArrow(_extract_edges, FOUND)).select(
+    firsts, lasts = _ranges(source)
+    parsed = source.mapInArrow(_parse(firsts, lasts), PARSED)
+    near = parsed.repartitionById(max(1, len(firsts)), F.col("part")).sortWithinPartitions("part", "host", "path", "id")
+    return near.mapInArrow(_extract, "id bigint, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
