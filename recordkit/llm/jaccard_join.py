@@ -8,7 +8,8 @@ passage do, can't have a link and is set aside. The others that share a fragment
 or through others, form a family; within it the overlap of every pair is counted fragment by
 fragment and summed. No link is missed and none is estimated.
 
-Equal shingle sets are joined up front and compared once. Large families are cut into blocks of
+Equal shingle sets are joined up front and compared once. Linked sets are of similar size, so
+large families are first cut by size, and then into blocks of
 bounded size. Each block is compared within itself and with a few pivots of the family, which
 joins most of a family of near copies into one group. Only the texts outside of its largest
 group then meet the other blocks, so the work grows with the family and not with its square.
@@ -246,11 +247,24 @@ def _tile_links(per_hundred: int):
     return run
 
 
-def _placed(described: DataFrame, families: DataFrame) -> DataFrame:
-    """One text of each set that belongs to a family, with its block and the family's pivots."""
+def _placed(described: DataFrame, families: DataFrame, per_hundred: int) -> DataFrame:
+    """One text of each set that belongs to a family, with its block and the family's pivots.
+
+    In a family of several blocks, sizes are cut into bands so wide that linked sets lie in the
+    same band or in neighbouring ones. Each band then forms a family with the one below it.
+    """
     texts = described.join(families.withColumnRenamed("component", "family"), "node").groupBy("set_key", "family").agg(
         F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"))
     texts = materialize(texts, "family_texts")
+    number = F.count(F.lit(1)) / TILE_TEXTS
+    large = materialize(texts.groupBy("family").agg(F.greatest(number, F.sum("n_shingles") / TILE_SHINGLES).alias("size"))
+                        .where("size > 1"), "large_families")
+    # A little wider than the limit, for rounding.
+    band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / per_hundred) + 1e-9))
+    parts = F.when(F.col("size").isNull(), F.array("family")).otherwise(
+        F.array(F.xxhash64("family", band), F.xxhash64("family", band + 1)))
+    texts = materialize(texts.join(large, "family", "left").select(
+        "set_key", "text_key", "n_shingles", F.explode(parts).alias("family")), "family_parts")
     blocks = F.greatest(F.count(F.lit(1)) / TILE_TEXTS, F.sum("n_shingles") / TILE_SHINGLES)
     pivots = F.array(*[F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)])
     sizes = materialize(texts.groupBy("family").agg(F.ceil(blocks).cast("int").alias("n_blocks"), pivots.alias("pivots")),
@@ -266,23 +280,26 @@ def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame | None:
         "component", F.coalesce("component", "set_key")), "family_groups")
     largest = grouped.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    blocks = F.ceil((F.col("all") - F.col("most")) / F.col("all") * F.col("n_blocks")).cast("int")
     left = materialize(largest.where("most < all"), "family_largest")
     if left.isEmpty():
         return None
-    texts = grouped.join(left, "family").withColumn("n_apart", blocks)
+    share = F.col("most") / F.col("all") * F.col("n_blocks")
+    texts = grouped.join(left, "family").select(
+        "*", (F.col("component") == F.col("largest")).alias("in_largest"), F.ceil(share).cast("int").alias("n_largest"),
+        F.ceil(F.col("n_blocks") - share).cast("int").alias("n_apart"))
 
-    def tiles(first: Column, second: Column) -> Column:
-        return F.flatten(F.transform(first, lambda i: F.transform(second, lambda j: F.concat_ws("-", i, j))))
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("set_key", F.lit(PIVOTS)), F.col(n)).cast("int")
 
-    def every(n: str) -> Column:
-        return F.sequence(F.lit(0), F.col(n) - 1)
+    def every(n: str, tile) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(n) - 1), tile)
 
-    own = F.array(F.pmod(F.xxhash64("set_key", F.lit(PIVOTS)), F.col("n_apart")).cast("int"))
-    met = tiles(every("n_apart"), F.array("block"))
-    meets = F.when(F.col("component") != F.col("largest"), tiles(own, every("n_blocks"))).otherwise(
-        F.array().cast("array<string>"))
-    return texts.select("text_key", "set_key", "family", F.array_union(met, meets).alias("tiles"))
+    own = block("n_apart")
+    with_each_other = every("n_apart", lambda i: F.concat_ws("-", F.least(i, own), F.greatest(i, own)))
+    with_largest = every("n_largest", lambda i: F.concat_ws(":", own, i))
+    tiles = F.when(F.col("in_largest"), every("n_apart", lambda i: F.concat_ws(":", i, block("n_largest")))).otherwise(
+        F.concat(with_each_other, with_largest))
+    return texts.select("text_key", "set_key", "family", tiles.alias("tiles"))
 
 
 def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
@@ -320,7 +337,7 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
     edges = shared(met).select("node", "least").distinct()
     families = materialize(connected_components(edges, "node", "least"), "families")
 
-    placed = _placed(described, families)
+    placed = _placed(described, families, per_hundred)
 
     def links(texts: DataFrame) -> DataFrame:
         """Links within the tiles that ``texts`` ([text_key, set_key, family, tiles]) are in."""
