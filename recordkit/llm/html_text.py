@@ -209,7 +209,9 @@ def _key(host: str, path: str, page_id: int | None) -> Key:
 def _ranges(pages: DataFrame) -> tuple[list[Key], list[Key]]:
     """First and last page of each range that the pages' hosts and paths are dealt into, two
     keys for each task. Only hosts, paths and ids are shuffled for this."""
-    dealt = materialize(pages.select("host", "path", "id").repartitionByRange("host", "path", "id").withColumn(
+    # A fixed number: few ranges would do for the keys, but not for the pages.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = materialize(pages.select("host", "path", "id").repartitionByRange(n, "host", "path", "id").withColumn(
         "part", F.spark_partition_id()), "page_ranges")
     place = F.struct("host", "path", "id")
     ends = dealt.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).orderBy("part").collect()
