@@ -7,6 +7,7 @@ from recordkit.operators.aggregates import (
     truncated_mean,
     word_count,
 )
+from recordkit.operators.effects import adjusted_means
 from recordkit.operators.graphs import connected_components
 from recordkit.operators.history import as_of, last_of_each_day, merged_periods, timelines
 from recordkit.operators.joins import anti_join, distinct_keys, semi_join
@@ -29,6 +30,7 @@ from recordkit.operators.tokens import explode_tokens, filter_numeric_tokens
 from recordkit.operators.validation import filter_well_formed, malformed_rows, reject_reason
 
 __all__ = [
+    "adjusted_means",
     "approx_distinct",
     "approx_quantiles",
     "as_of",

@@ -1,4 +1,4 @@
-"""Jobs about classes: ranking lists, and one agreed name for each class.
+"""Jobs about classes: ranking lists, strictness, and one agreed name for each class.
 
 Every ``run_*`` function takes the delivered lines and a new output folder, which it writes
 as a Parquet table; the ``(spark, folder)`` functions run a job on the tables in ``folder``.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.operators.aggregates import truncated_mean
+from recordkit.operators.effects import adjusted_means
 from recordkit.operators.projection import project_fields
 from recordkit.operators.ranking import places_within_groups
 from recordkit.plans.records import score_lines
@@ -55,6 +56,22 @@ FROM means
 """
 
 
+def run_class_strictness(spark: SparkSession, lines: DataFrame, out: str) -> JobRun:
+    """Each class's mean score, as it is and adjusted for how its students score elsewhere.
+
+    A class whose adjusted mean is below those of its group grades strictly, whoever attends it.
+    """
+    require_new(spark, out)
+    means = adjusted_means(score_lines(lines), "class_name", "student_id", "score")
+    return write_report(means.withColumnRenamed("n", "n_scores"), out)
+
+
+def class_strictness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which classes grade strictly or mildly."""
+    return run_class_strictness(spark, read_table(spark, folder, "grade_lines"),
+                                new_output_dir(spark, "class_strictness")).result
+
+
 def plain_class_name(name: Column) -> Column:
     """A class name without spaces and carriage returns at its ends, in lower case: what all
     spellings of one class have in common."""

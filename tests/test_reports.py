@@ -1,11 +1,14 @@
 """Laws and odd cases of the reporting jobs and of the operators beneath them."""
 
 import itertools
+import random
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordkit.operators.effects import adjusted_means
 from recordkit.operators.history import as_of, last_of_each_day, merged_periods, timelines
 from recordkit.operators.ranking import places_within_groups
 from recordkit.operators.similar import one_edit_apart
@@ -53,6 +56,30 @@ def test_places_share_ties_and_skip_after_them(spark):
         ("a", 80, 4, 4), ("a", 90, 2, 4), ("a", 95, 1, 4), ("b", 1, 1, 1)]
 
 
+def test_adjusted_means_equal_least_squares(spark):
+    rng = random.Random(3)
+    values = [(f"c{rng.randrange(12)}", f"s{rng.randrange(40)}", rng.randrange(-50, 101)) for _ in range(300)]
+    values += [(f"d{i + j}", f"chain{i}", rng.randrange(100)) for i in range(9) for j in (0, 1, 1)]
+    values += [("alone", "x", 3), ("alone", "x", 4), ("alone", "y", 4), ("", "z", 1), ("é", "z", 2)]
+    keys, others = (sorted({v[i] for v in values}) for i in (0, 1))
+    design = np.zeros((len(values), len(keys) + len(others)))
+    for row, (k, o, _) in enumerate(values):
+        design[row, keys.index(k)] = design[row, len(keys) + others.index(o)] = 1
+    levels = np.linalg.lstsq(design, np.array([v[2] for v in values], float), rcond=None)[0]
+    first = {k: "c0" if k[:1] == "c" else "d0" if k[:1] == "d" else "" if k in ("", "é") else k for k in keys}
+    want = {}
+    for k in keys:
+        own = [v for v in values if v[0] == k]
+        others_mean = np.mean([levels[len(keys) + others.index(o)] for c, o, _ in values if first[c] == first[k]])
+        want[k] = (first[k], len(own), np.mean([v[2] for v in own]), levels[keys.index(k)] + others_mean)
+    df = spark.createDataFrame([*values, (None, "s1", 5), ("c1", None, 5), ("c1", "s1", None)], "k string, o string, v int")
+    found = {r[0]: tuple(r[1:]) for r in adjusted_means(df, "k", "o", "v").collect()}
+    assert found.keys() == want.keys()
+    for k in keys:
+        assert found[k][:2] == want[k][:2] and found[k][2:] == pytest.approx(want[k][2:], abs=1e-8)
+    assert found["alone"][2] == found["alone"][3]
+
+
 def test_history_merges_corrects_and_looks_back(spark):
     d = lambda n: date(2026, 1, n)
     moves = spark.createDataFrame([
@@ -108,6 +135,7 @@ def test_keywords_leave_out_words_of_all_files(spark, tmp_path):
 
 JOBS = {
     "standings": lambda s, df, out: classes.run_class_standings(s, df, out),
+    "strictness": lambda s, df, out: classes.run_class_strictness(s, df, out),
     "spellings": lambda s, df, out: classes.run_class_spellings(s, df, df, out),
     "regions": lambda s, df, out: residence.run_region_scores(s, df, df, out),
     "periods": lambda s, df, out: residence.run_student_residence_periods(s, df, out),
@@ -135,7 +163,7 @@ def test_repeated_deliveries_change_nothing(spark, tmp_path):
     grades = lines(spark, "1\tn\tc\t5", "1\tn\tc\t7", "2\tn\tc\t6", "3\tn\td\t1")
     later = grades.withColumn("arrived_at", F.expr("arrived_at + interval 3 days"))
     again = grades.unionByName(later.withColumn("line", F.concat("line", F.lit("0")))).unionByName(grades)
-    for name, job in {"standings": classes.run_class_standings,
+    for name, job in {"standings": classes.run_class_standings, "strictness": classes.run_class_strictness,
                       "then": lambda s, df, out: residence.run_grades_by_residence_then(s, df, df, out)}.items():
         once, twice = (rows(job(spark, df, str(tmp_path / f"{name}{i}")).result) for i, df in enumerate((grades, again)))
         assert once == twice
