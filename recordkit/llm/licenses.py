@@ -36,9 +36,39 @@ _BSD_ADVERTISING = (
 _BSD_NAMES = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction')
+_MIT_REST = (
+    ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice shall be included in all copies or substantial "
+    'portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. "
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+    "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE.")
 _ISC = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted")
+_ISC_KEEP = ", provided that the above copyright notice and this permission notice appear in all copies."
+_ISC_DISCLAIMER = (
+    ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+    "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+    "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE "
+    "OF THIS SOFTWARE.")
+# Month of publication and copyright years at the head of the GNU licences that name a postal address.
+_GNU_DATES = {"GPL-2.0": ("June 1991", "1989, 1991"), "LGPL-2.0": ("June 1991", "1991"),
+              "LGPL-2.1": ("February 1999", "1991, 1999")}
 
 
 def _named(*names: str) -> list[str]:
@@ -60,9 +90,7 @@ def _notices() -> dict[str, list[str]]:
             "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
             "REPRODUCTION, AND DISTRIBUTION"],
         "MIT": ["Released under the MIT License.", *_named("MIT License")],
-        "MIT text": [
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction'],
+        "MIT text": [_MIT, _MIT + _MIT_REST],
         "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                     *_named("Mozilla Public License, version 2.0", "MPL 2.0")],
         "MPL-1.1": _named("Mozilla Public License, version 1.1", "MPL 1.1"),
@@ -72,12 +100,13 @@ def _notices() -> dict[str, list[str]]:
         "BSD": _named("BSD License"),
         "BSD-2-Clause": _named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
         "BSD-3-Clause": _named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
-        "BSD-2-Clause text": [_BSD],
-        "BSD-3-Clause text": [_BSD + _BSD_NAMES],
-        "BSD-4-Clause text": [_BSD + _BSD_ADVERTISING + _BSD_NAMES],
+        "BSD-2-Clause text": [_BSD, _BSD + _BSD_DISCLAIMER],
+        "BSD-3-Clause text": [_BSD + _BSD_NAMES, _BSD + _BSD_NAMES + _BSD_DISCLAIMER],
+        "BSD-4-Clause text": [_BSD + _BSD_ADVERTISING + _BSD_NAMES, _BSD + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER],
         "ISC": _named("ISC License"),
-        "ISC text": [f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."],
-        "0BSD text": [f'{_ISC}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'],
+        "ISC text": [_ISC + _ISC_KEEP, _ISC + _ISC_KEEP + _ISC_DISCLAIMER],
+        "0BSD text": [f'{_ISC}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES',
+                      f"{_ISC}.{_ISC_DISCLAIMER}"],
         "EPL-2.0": _named("Eclipse Public License, version 2.0", "EPL 2.0"),
         "EPL-1.0": _named("Eclipse Public License, version 1.0", "EPL 1.0"),
         "BSL-1.0": _named("Boost Software License, version 1.0"),
@@ -103,6 +132,11 @@ def _notices() -> dict[str, list[str]]:
             found[f"{short}-{version} text"] = [
                 f"{name} Version {v} Copyright Free Software Foundation, Inc. Everyone is permitted to copy and "
                 "distribute verbatim copies of this license document, but changing it is not allowed."]
+            if dates := _GNU_DATES.get(f"{short}-{version}"):
+                found[f"{short}-{version} text"].append(
+                    f"{name} Version {v}, {dates[0]} Copyright (C) {dates[1]} Free Software Foundation, Inc., 51 Franklin "
+                    "Street, Fifth Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim "
+                    "copies of this license document, but changing it is not allowed.")
     for short, kind in _CC.items():
         for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
             found[f"CC-{short}-{version}"] = [
@@ -116,7 +150,8 @@ def _notices() -> dict[str, list[str]]:
             for name, texts in found.items()}
 
 
-#: Usual notices, as authors put them in their works, and the starts of whole licence texts.
+#: Usual notices, as authors put them in their works, and licence texts: the MIT, BSD and ISC
+#: ones whole, of the long ones the start.
 NOTICES = _notices()
 
 #: Words that tell licences apart, in their spellings; a digit is a part of a version.
@@ -168,21 +203,24 @@ def align(template: list[int], words: list[int], band: int) -> tuple[int, int, i
     """(matched words, first, last position in ``words``) of the best alignment in which a
     word of the template lies at most ``2 * band`` places on in ``words``. Of equal
     alignments the shortest, then the earliest, is taken."""
-    none = (0, 0, 1)
+    none = (0, 0)  # matched words, place of the first
+    best = (0, 0, 1)
     row = [none] * (2 * band + 2)
     for i, word in enumerate(template):
         new = [none] * (2 * band + 2)
         for d in range(2 * band + 1):
             j = i + d
-            best = max(row[d + 1], new[d - 1] if d else none)
+            cell = max(row[d + 1], new[d - 1] if d else none)
             if j < len(words) and words[j] == word:
-                count, span, last = row[d]
-                first = -last + span if count else j
-                best = max(best, (count + 1, first - j, -j))
-            new[d] = best
+                count, first = row[d]
+                match = (count + 1, first if count else j)
+                cell = max(cell, match)
+                best = max(best, (match[0], match[1] - j, -j))
+            new[d] = cell
+        new[-1] = new[-2]
         row = new
-    count, span, last = max(row)
-    return count, -last + span, -last
+    count, span, last = best
+    return count, span - last, -last
 
 
 class Index:
@@ -243,7 +281,7 @@ def find_licences(texts: DataFrame, id_col: str, text_col: str, templates: dict[
         # A fingerprint that runs over the end of a text belongs to no text.
         seen: dict[tuple[int, int], int] = {}
         found = []
-        for template, place in hits[np.lexsort((hits[:, 1], hits[:, 0]))].tolist():
+        for template, place in np.unique(hits, axis=0).tolist():
             own = index.words[template]
             middle = min(max(place + len(own) // 2, 0), len(words) - 1)
             text = int(np.searchsorted(first, middle, side="right")) - 1

@@ -1,6 +1,7 @@
 """Operators on whole texts against brute force. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from recordkit.llm.bpe import tokenize
 from recordkit.llm.exact_dedup import BASES, MODULI, combine, exact_duplicates, fingerprints, without_duplicates
 from recordkit.llm.jaccard_join import jaccard_groups, without_near_duplicates
-from recordkit.llm.licenses import find_licences
+from recordkit.llm.licenses import NOTICES, align, find_licences
 from recordkit.llm.mixing import leaf_budgets, mix_sources
 from recordkit.llm.quality import isotonic, score_texts, statistics
 
@@ -240,6 +241,42 @@ def test_similar_licences_keep_their_names(spark):
     assert [sorted(r["licence"] for r in found if r["doc_id"] == i) for i in range(len(rows))] == [names for _, names in rows]
 
 
+def test_alignment_equals_brute_force():
+    rng = random.Random(8)
+    for _ in range(300):
+        template, words = ([rng.randrange(4) for _ in range(rng.randrange(1, n))] for n in (6, 9))
+        band, found = rng.randrange(3), []
+        pairs = [(i, j) for i, a in enumerate(template) for j, b in enumerate(words) if a == b and 0 <= j - i <= 2 * band]
+        for n in range(1, len(template) + 1):
+            for chosen in itertools.combinations(pairs, n):
+                if all(a < c and b < d for (a, b), (c, d) in itertools.pairwise(chosen)):
+                    found.append((n, chosen[0][1] - chosen[-1][1], -chosen[-1][1]))
+        count, first, last = align(template, words, band)
+        assert (count, first - last, -last) == max(found) if found else count == 0
+
+
+def test_whole_licences_and_official_openings(spark):
+    everyone = ("Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is "
+                "not allowed.")
+    boston = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    openings = {
+        "GPL-2.0 text": f"GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software "
+                        f"Foundation, Inc.,\n {boston}\n {everyone}",
+        "LGPL-2.1 text": f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\n Copyright (C) 1991, 1999 Free "
+                         f"Software Foundation, Inc.\n 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA\n {everyone}",
+        "GPL-3.0 text": f"GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, "
+                        f"Inc. <https://fsf.org/>\n {everyone}"}
+    whole = {name: NOTICES[name][-1] for name in (
+        "MIT text", "ISC text", "0BSD text", "BSD-2-Clause text", "BSD-3-Clause text", "BSD-4-Clause text")}
+    cases = [*openings.items(), *whole.items()]
+    rows = [(i, f"Copyright (c) 2020 é\n\n{text}\n\nPreamble of a work") for i, (_, text) in enumerate(cases)]
+    found = sorted(tuple(r) for r in find_licences(texts(spark, rows), "doc_id", "text").collect())
+    assert [(r[0], r[1]) for r in found] == [(i, name) for i, (name, _) in enumerate(cases)]
+    for i, name, coverage, start, end in found:
+        assert rows[i][1][start:end] == cases[i][1].rstrip(".")
+        assert coverage == 1 or name in openings and coverage >= 0.8
+
+
 def test_empty_tables_give_empty_results(spark):
     none = texts(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
