@@ -23,6 +23,7 @@ from recordkit.llm.storage import stored
 from recordkit.operators.joins import semi_join
 
 CHUNK = 1 << 16
+HASHED_CHUNKS = 32  # chunks hashed side by side, which bounds the memory for a text of any size
 COMPARED_CHARS = 1 << 14
 MODULI = (2147483647, 2147483629)  # the two largest primes below 2**31
 BASES = (1103515245, 1220703125)
@@ -34,7 +35,7 @@ def combine(left: int, right: int, left_length: int, modulus: int, base: int) ->
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray, modulus: int, base: int) -> np.ndarray:
-    """The polynomial fingerprint of every text in a flat byte array."""
+    """The polynomial fingerprint of every text in a flat array of bytes, A-Z lower-cased."""
     sizes = np.diff(offsets)
     out = np.zeros(len(sizes), np.int64)
     if not len(data):
@@ -47,9 +48,15 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray, modulus: int, base: int)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
     start = offsets[owner] + nth * CHUNK
     length = np.diff(np.append(start, len(data)))
-    # A chunk's sum stays below 2**8 * 2**31 * 2**16.
-    place = np.arange(len(data)) - np.repeat(start, length)
-    parts = np.add.reduceat((data.astype(np.int64) + 1) * powers[place], start) % modulus
+    parts = np.zeros(len(start), np.int64)
+    cuts = np.searchsorted(start, np.arange(0, len(data), HASHED_CHUNKS * CHUNK))
+    cuts = np.unique(np.append(cuts, len(start))).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        piece = ASCII_LOWER[data[start[a]:start[b - 1] + length[b - 1]]]
+        at = start[a:b] - start[a]
+        place = np.arange(len(piece)) - np.repeat(at, length[a:b])
+        # A chunk's sum stays below 2**8 * 2**31 * 2**16.
+        parts[a:b] = np.add.reduceat((piece.astype(np.int64) + 1) * powers[place], at) % modulus
     single = nth == 0
     out[owner[single]] = parts[single]
     for i in np.flatnonzero(~single).tolist():
@@ -58,15 +65,22 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray, modulus: int, base: int)
     return out
 
 
+def _digest(text: np.ndarray) -> str:
+    """SHA-256 of a text with A-Z lower-cased, a run of chunks at a time."""
+    digest, step = hashlib.sha256(), HASHED_CHUNKS * CHUNK
+    for start in range(0, len(text), step):
+        digest.update(ASCII_LOWER[text[start:start + step]])
+    return digest.hexdigest()
+
+
 def _describe(moduli: tuple[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 data, offsets = flat_bytes(batch.column("text")[a:b])
-                data = ASCII_LOWER[data]
                 one, two = (fingerprints(data, offsets, m, p) for m, p in zip(moduli, BASES))
-                whole, at = memoryview(data), offsets.tolist()
-                digests = [hashlib.sha256(whole[x:y]).hexdigest() for x, y in zip(at, at[1:])]
+                at = offsets.tolist()
+                digests = [_digest(data[x:y]) for x, y in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c)[a:b] for c in ("id", "row_key", "text_key")), pa.array((one << 31) + two),
                      pa.array(np.diff(offsets)), pa.array(digests)],

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordkit.llm.bpe import tokenize
-from recordkit.llm.exact_dedup import BASES, MODULI, combine, exact_duplicates, fingerprints, without_duplicates
+from recordkit.llm.exact_dedup import BASES, MODULI, _describe, combine, exact_duplicates, fingerprints, without_duplicates
 from recordkit.llm.jaccard_join import jaccard_groups, without_near_duplicates
 from recordkit.llm.licenses import NOTICES, align, find_licences
 from recordkit.llm.mixing import leaf_budgets, mix_sources
@@ -98,10 +99,36 @@ def test_fingerprints_of_parts_combine():
     for cut in (1, 70_000, 199_999):
         for m, b in zip(MODULI, BASES):
             whole = fingerprints(data, np.array([0, len(data)]), m, b)[0]
+            total = 0
+            for byte in reversed(data.tolist()):
+                total = (total * b + byte + 1 + 32 * (65 <= byte <= 90)) % m
+            assert whole == total
             left, right = fingerprints(data, np.array([0, cut, len(data)]), m, b).tolist()
             assert combine(left, right, cut, m, b) == whole
 
 
+def test_fingerprints_do_not_depend_on_neighbours():
+    """A short last text that lies over the bound of what is hashed together."""
+    data = np.random.default_rng(2).integers(0, 256, (1 << 21) + 9, dtype=np.uint8)
+    offsets = np.array([0, 5, 5, 70_000, (1 << 21) - 3, len(data)])
+    alone = [fingerprints(data[a:b], np.array([0, b - a]), MODULI[0], BASES[0])[0] for a, b in zip(offsets, offsets[1:])]
+    assert fingerprints(data, offsets, MODULI[0], BASES[0]).tolist() == alone
+
+
+def test_a_very_long_text_needs_a_few_times_its_size():
+    size = 60_000_000
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "row_key": [1, 2], "text_key": [1, 2], "text": ["aB c é" * (size // 7), None]})
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(_describe(MODULI)([batch])).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * size
+    assert found[0]["text_sha256"] == hashlib.sha256(("ab c é" * (size // 7)).encode()).hexdigest()
+    assert found[1]["text_sha256"] == hashlib.sha256().hexdigest()
+
+
 def test_filters_keep_columns_and_one_row_of_each_group(spark):
     long = " ".join(f"w{i}" for i in range(100))
     rows = texts(spark, [(1, "a b"), (2, "A b"), (2, "A b"), (3, None), (4, ""), (None, "c"), (5, long), (6, long + " z")])
