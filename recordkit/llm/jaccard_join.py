@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ TILE_TEXTS = 1024
 TILE_SHINGLES = 4_000_000
 PIVOTS = 4
 FRAGMENT_COLUMNS = 4096
+# Bytes per shingle up to which a text travels as it is.
+TEXT_BYTES = 16
 # Shingles of at most so many texts in a tile are counted pair by pair, others by matrix.
 RARE = 48
 
@@ -158,10 +161,12 @@ def _signatures(words: int, bands: Bands):
             size = np.zeros(len(node), np.int64)
             size[first] = np.diff(bounds)[first]
             hashes = hashes[np.repeat(size > 0, np.diff(bounds))]
+            # 48 bits tell fragments apart well enough, as links are counted whole later; the
+            # two zero bytes cost nothing in a compressed shuffle, which mostly holds these.
             signature, owner, need = fragment_signatures(
                 hashes, np.concatenate(([0], np.cumsum(size))), node, bands)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signature.view(np.int64)), pa.array(owner), pa.array(need)], ["signature", "node", "need"])
+                [pa.array((signature >> np.uint64(16)).view(np.int64)), pa.array(owner), pa.array(need)], ["signature", "node", "need"])
     return run
 
 
@@ -186,14 +191,35 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(words: int):
+    """Texts as they travel to their tiles: as they are, since hashes can't be compressed, or
+    as their shingles if these are far smaller, as in a text that repeats itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _sets(batches, words):
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("set_key", "family", "tiles")), lists],
-                                             ["set_key", "family", "tiles", "shingles"])
+            text = rows.column("text")
+            short = pc.binary_length(text).to_numpy(zero_copy_only=False) <= TEXT_BYTES * np.diff(bounds)
+            size = np.where(short, 0, np.diff(bounds))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(size))).astype(np.int32)),
+                                             pa.array(hashes[np.repeat(~short, np.diff(bounds))].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in ("set_key", "family", "tiles")), text.take(pa.array(np.arange(len(text)), mask=~short)), lists],
+                ["set_key", "family", "tiles", "text", "shingles"])
     return run
 
 
+def _tile_sets(table: pa.Table, words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(set keys, hashes, bounds) of the texts in a tile, in any order."""
+    keys, found, sizes = [], [], []
+    for rows in table.combine_chunks().to_batches():
+        whole = rows.filter(rows.column("text").is_valid())
+        for part, hashes, bounds in _sets(iter([whole]), words):
+            keys.append(part.column("set_key")), found.append(hashes), sizes.append(np.diff(bounds))
+        rest = rows.filter(rows.column("text").is_null())
+        lists = rest.column("shingles")
+        keys.append(rest.column("set_key")), found.append(lists.flatten().to_numpy().view(np.uint64))
+        sizes.append(np.diff(lists.offsets.to_numpy()))
+    return pa.concat_arrays(keys), np.concatenate(found), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+
+
 def overlaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets: the shingles that occur in more
     than one set are cut into fragments, whose overlaps are counted apart and summed."""
@@ -225,14 +251,11 @@ def overlaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total
 
 
-def _tile_links(per_hundred: int):
+def _tile_links(words: int, per_hundred: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        keys = table.column("set_key").combine_chunks()
-        lists = table.column("shingles").combine_chunks()
-        bounds = lists.offsets.to_numpy().astype(np.int64)
+        keys, hashes, bounds = _tile_sets(table, words)
         size = np.diff(bounds).astype(np.float64)
-        both = overlaps(lists.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0])
+        both = overlaps(hashes, bounds)
         linked = 100 * both.astype(np.float64) >= per_hundred * (size[:, None] + size[None, :] - both)
         np.fill_diagonal(linked, True)
         label = np.arange(len(size))
@@ -344,10 +367,10 @@ def jaccard_groups(texts: DataFrame, id_col: str, text_col: str, words: int = 5,
         dealt = (
             semi_join(keyed, texts, "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
             .join(texts, "text_key").select("text", "set_key", "family", "tiles")
-            .mapInArrow(_members(words), "set_key binary, family bigint, tiles array<string>, shingles array<bigint>")
-            .select("set_key", "family", F.explode("tiles").alias("tile"), "shingles")
+            .mapInArrow(_members(words), "set_key binary, family bigint, tiles array<string>, text string, shingles array<bigint>")
+            .select("set_key", "family", F.explode("tiles").alias("tile"), "text", "shingles")
         )
-        return materialize(dealt.groupBy("family", "tile").applyInArrow(_tile_links(per_hundred), "a binary, b binary"), "links")
+        return materialize(dealt.groupBy("family", "tile").applyInArrow(_tile_links(words, per_hundred), "a binary, b binary"), "links")
 
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own = F.when(F.array_contains("pivots", F.col("set_key")), every_block).otherwise(F.array("block"))

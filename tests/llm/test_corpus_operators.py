@@ -83,6 +83,14 @@ def test_jaccard_groups_equal_brute_force(spark, odd_rows, words, per_hundred, m
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == jaccard_truth(odd_rows, words, per_hundred)
 
 
+def test_texts_that_repeat_themselves_link_by_their_distinct_shingles(spark):
+    rng = random.Random(6)
+    base = prose(rng, 100)
+    rows = [(i, " ".join([*base * (1 + i % 2 * 30), *prose(rng, i % 7)])) for i in range(30)]
+    got = jaccard_groups(texts(spark, rows), "doc_id", "text", 5, 80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == jaccard_truth(rows, 5, 80)
+
+
 @pytest.mark.parametrize("moduli", [MODULI, (3, 5)])
 def test_exact_duplicates_equal_brute_force(spark, odd_rows, moduli):
     """With tiny moduli most fingerprints collide, and only the comparison tells texts apart."""
