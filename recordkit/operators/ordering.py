@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,22 @@ def write_sharded_lines(
     ``<path>/shard=<i>/part-....txt``. Fails if ``path`` exists."""
     lines = sorted_df.select(shard_col, join_fields(cols, sep).alias("value"))
     lines.write.mode("errorifexists").partitionBy(shard_col).text(path)
+
+
+def write_sorted_ranges(
+    sorted_df: DataFrame, path: str, cols: list[str], n: int, sep: str = "\t",
+    shard_col: str = "shard", pos_col: str = "pos",
+) -> DataFrame:
+    """Write a :func:`secondary_sort` result of several ranges per shard as one ordered text
+    file per shard, like :func:`write_sharded_lines`; returns its rows with their 1-based
+    position in the shard.
+
+    The sorted ranges are stored first. One task per shard then reads them one after the
+    other and holds no more than a row at a time.
+    """
+    stored = sorted_df.checkpoint(eager=True)
+    shards = [stored.where(F.col(shard_col) == i).coalesce(1).withColumn(pos_col, F.monotonically_increasing_id() + 1)
+              for i in range(n)]
+    for i, rows in enumerate(shards):
+        rows.select(join_fields(cols, sep).alias("value")).write.mode("errorifexists").text(f"{path}/{shard_col}={i}")
+    return reduce(DataFrame.unionByName, shards)

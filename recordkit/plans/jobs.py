@@ -9,6 +9,7 @@ and write under the session's shared scratch folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from recordkit.operators.ordering import (
     shard_by_key,
     with_shard_positions,
     write_sharded_lines,
+    write_sorted_ranges,
 )
 from recordkit.operators.projection import project_fields, with_fields
 from recordkit.operators.ranking import n_per_group_from_counts
@@ -41,6 +43,9 @@ from recordkit.sources.tables import materialize, read_table
 
 log = logging.getLogger(__name__)
 
+# Most rows of a shard that a single task sorts.
+SORTED_ROWS = 1 << 20
+
 
 # -- word count -------------------------------------------------------------------------
 
@@ -152,10 +157,10 @@ def run_secondary_sort(
     ordered by student id (binary) then ``then_by``; optionally write the rejects as a
     Parquet table and number each row within its shard (``pos``, 1-based).
 
-    By default each shard is one task and one file, so ``shards`` bounds the parallelism
-    of the sort; ``files_per_shard`` > 1 sorts each shard in that many parallel ranges
-    and writes that many ordered part files per shard (positions need one file per
-    shard).
+    By default each shard is one file. Shards of more than ``SORTED_ROWS`` rows are sorted in
+    parallel ranges first, so the task that writes a shard only reads them in order.
+    ``files_per_shard`` > 1 sorts each shard in that many parallel ranges and writes that
+    many ordered part files per shard (positions need one file per shard).
     """
     if with_positions and files_per_shard != 1:
         raise ValueError("positions are numbered within one file per shard")
@@ -163,11 +168,17 @@ def run_secondary_sort(
     # Each line is split and judged once; the sort, the rejects and the result read that.
     classified = materialize(classified_grade_lines(lines), "grade_lines")
     accepted = _typed_grades(classified.where(F.col("reason").isNull()))
-    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards,
-                             files_per_shard=files_per_shard)
-    if with_positions:
-        ordered = with_shard_positions(ordered)
-    write_sharded_lines(ordered, out, ["student_id", "name", "class_name", "score_text"])
+    ranges = files_per_shard
+    if shards > 1 and files_per_shard == 1:
+        ranges = max(1, math.ceil(classified.count() / (shards * SORTED_ROWS)))
+    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards, files_per_shard=ranges)
+    written = ["student_id", "name", "class_name", "score_text"]
+    if ranges > files_per_shard:
+        ordered = write_sorted_ranges(ordered, out, written, shards)
+    else:
+        if with_positions:
+            ordered = with_shard_positions(ordered)
+        write_sharded_lines(ordered, out, written)
     if rejects_out is not None:
         rejected = classified.where(F.col("reason").isNotNull()).select(
             "line_id", "line", F.size("_f").cast("int").alias("n_fields"), "reason")

@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordkit.functions.hashing import shard_of
 from recordkit.plans import jobs
@@ -98,3 +99,24 @@ def test_secondary_sort_in_parallel_ranges_keeps_each_shard_ordered(spark, tmp_p
         assert all(java_hash(r[0]) % 2 == shard for r in rows)
         total += len(rows)
     assert total == run.result.count()
+
+
+def test_large_shards_are_sorted_in_ranges_and_written_as_one_file(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "SORTED_ROWS", 1000)
+    sorted_ranges = []
+    write = jobs.write_sorted_ranges
+    monkeypatch.setattr(jobs, "write_sorted_ranges", lambda df, *rest: sorted_ranges.append(df) or write(df, *rest))
+    lines = read_table(spark, folder, "grade_lines")
+    out = str(tmp_path / "sorted")
+    result = jobs.run_secondary_sort(spark, lines, out, with_positions=True).result.collect()
+    sizes = [r["count"] for r in sorted_ranges[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000 < len(result) / 2
+    for shard in (0, 1):
+        file, = glob.glob(f"{out}/shard={shard}/part-*")
+        with open(file, "rb") as fh:
+            rows = [line.decode("utf-8").split("\t") for line in fh.read().split(b"\n")[:-1]]
+        keys = [(utf8_key(r[0]), int(r[3])) for r in rows]
+        assert keys == sorted(keys)
+        placed = sorted((r for r in result if r["shard"] == shard), key=lambda r: r["pos"])
+        assert [r["pos"] for r in placed] == list(range(1, len(rows) + 1))
+        assert [[r["student_id"], r["name"], r["class_name"], r["score_text"]] for r in placed] == rows
