@@ -71,7 +71,7 @@ def moves_by_day(lines: DataFrame) -> DataFrame:
     on one day the last reported."""
     moves = project_fields(lines, "line", MOVE_SPEC, exact_fields=5, keep=["arrived_at", *LINE_ORDER])
     dated = moves.withColumn("moved_on", calendar_day(F.col("moved_on"))).where("moved_on is not null")
-    return last_of_each_day(once_per_line(dated), ["student_id"], "moved_on", LINE_ORDER)
+    return last_of_each_day(once_per_line(dated, lines), ["student_id"], "moved_on", LINE_ORDER)
 
 
 def run_student_residence_periods(spark: SparkSession, moves: DataFrame, out: str) -> JobRun:

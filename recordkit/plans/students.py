@@ -30,9 +30,9 @@ def run_student_profile(spark: SparkSession, roster: DataFrame, grades: DataFram
     """
     require_new(spark, out)
     order = [c for c in LINE_ORDER if c != "line_id"]
-    enrolled = once_per_line(project_fields(roster, "line", ROSTER_SPEC, exact_fields=4, keep=["line_id", "arrived_at", *order]))
+    enrolled = once_per_line(project_fields(roster, "line", ROSTER_SPEC, exact_fields=4, keep=["line_id", "arrived_at", *order]), roster)
     spec = {"student_id": (0, "string"), "province": (1, "string"), "city": (2, "string")}
-    homes = once_per_line(project_fields(residence, "line", spec, exact_fields=4, keep=["line_id", "arrived_at", *order]))
+    homes = once_per_line(project_fields(residence, "line", spec, exact_fields=4, keep=["line_id", "arrived_at", *order]), residence)
     at = F.struct(*LINE_ORDER)
     name = F.when(F.col("name") != "", F.struct(at.alias("at"), "name")).alias("name")
     facts = enrolled.select("student_id", name, F.nullif("course_id", F.lit("")).alias("course_id")).unionByName(

@@ -95,3 +95,16 @@ def test_shuffled_semi_join_splits_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.range(10).selectExpr("id AS line_id", "id AS arrived_at", "string(id) AS name")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(records.once_per_line(rows, rows)), re.M)
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("Sort") < steps.index("SortAggregate")
+
+
+def test_tasks_that_find_first_deliveries_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_LINES", 100)
+    rows = spark.range(5000).selectExpr("id AS line_id", "id AS arrived_at", "string(id) AS name")
+    assert records.once_per_line(rows, rows).rdd.getNumPartitions() == 50
