@@ -98,10 +98,11 @@ def merge_batch(spark: SparkSession, batch_lines: DataFrame, batch: int, target:
         existing = _current_rows(spark, target, latest.join(F.broadcast(touched), "block"))
         if existing is not None:
             rows = rows.unionByName(existing.select(*TARGET_COLUMNS))
-        merged = rows.groupBy("line_id").agg(
+        # Dealt out by block before rows are combined, so that they are shuffled and sorted once.
+        merged = rows.select("*", _block("line_id")).repartition("block").groupBy("block", "line_id").agg(
             F.min_by(F.struct(*TARGET_COLUMNS[1:]), F.col("first_arrived_at")).alias("_r")
-        ).select("line_id", "_r.*", _block("line_id"))
-        merged.repartition("block").write.mode("overwrite").partitionBy("block").parquet(f"{target}/batch={batch}")
+        ).select("line_id", "_r.*", "block")
+        merged.write.mode("overwrite").partitionBy("block").parquet(f"{target}/batch={batch}")
         classified.where(F.col("reason").isNotNull()).select(
             "line_id", "file_name", "line_no", "line", "n_fields", "reason", "arrived_at"
         ).write.mode("overwrite").parquet(f"{quarantine}/batch={batch}")
@@ -121,6 +122,16 @@ def _arrived_in(rows: DataFrame, month: datetime) -> DataFrame:
     return rows.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
 
 
+def _by_month(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of ``deliveries``, stored in a folder per arrival month, so that ``lines`` are
+    read once for all batches."""
+    path = new_output_dir(lines.sparkSession, "grade_months")
+    due = semi_join(lines, deliveries, ["file_name", "arrived_at"])
+    due = due.withColumn("arrival_month", F.trunc("arrived_at", "month"))
+    due.write.partitionBy("arrival_month").parquet(path)
+    return lines.sparkSession.read.schema(due.schema).parquet(path)
+
+
 def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quarantine: str,
                        commits: str) -> list[int]:
     """Load the deliveries of ``lines`` that aren't loaded yet; returns the batches written."""
@@ -130,10 +141,14 @@ def ingest_grade_lines(spark: SparkSession, lines: DataFrame, target: str, quara
         # One small row per month reaches the driver.
         month = F.date_trunc("month", "arrived_at").cast("timestamp_ntz")
         months = [r["m"] for r in fresh.select(month.alias("m")).distinct().orderBy("m").collect()]
+        stored = _by_month(lines, fresh) if len(months) > 1 else None
         for start in months:
             last = _committed(spark, commits).agg(F.max("batch")).first()[0]
             batch = 0 if last is None else last + 1
-            due = semi_join(_arrived_in(lines, start), _arrived_in(fresh, start), ["file_name", "arrived_at"])
+            if stored is None:
+                due = semi_join(_arrived_in(lines, start), fresh, ["file_name", "arrived_at"])
+            else:
+                due = stored.where(F.col("arrival_month") == F.lit(start.date()))
             merge_batch(spark, due, batch, target, quarantine, commits)
             log.info("grade ingest: committed batch %s", batch)
             loaded.append(batch)

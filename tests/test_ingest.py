@@ -91,3 +91,16 @@ def test_a_batch_scans_only_its_month(spark, lines, tmp_path):
     due = ingest._arrived_in(spark.read.parquet(str(tmp_path / "lines")), datetime(2026, 10, 1))
     assert {r["arrived_at"] for r in due.collect()} == {OCTOBER, datetime(2026, 10, 6)}
     assert "GreaterThanOrEqual(arrived_at,2026-10-01T00:00)" in due._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_load_of_several_months_reads_the_lines_once(spark, lines, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted = lines.coalesce(1).mapInArrow(count, lines.schema)
+    assert ingest.ingest_grade_lines(spark, counted, *(str(tmp_path / n) for n in ("t", "q", "c"))) == [0, 1, 2]
+    assert read.value == 2 * len(ROWS)  # once to find new deliveries, once to load them
