@@ -3,9 +3,9 @@
 A fingerprint is cut into two segments. If two fingerprints differ in two bits at most, one of
 their segments differs in one bit at most, so both have the same variant of that segment with
 one bit deleted. Every fingerprint is listed under the 64 deletion variants of its segments;
-those that meet under one are compared whole.
+two that meet under one are compared whole.
 
-Under a variant that very many fingerprints have, comparing all with all would grow with the
+Under a variant that more fingerprints have, comparing all with all would grow with the
 square of their number. These are listed under the 65 fingerprints that differ from them in
 one bit at most instead: two share one of those exactly if they differ in two bits at most,
 and no such list is longer than 65.
@@ -29,8 +29,9 @@ from recordkit.sources.tables import materialize
 SEED = 42
 # Shingles whose bits are counted at once.
 COUNTED = 1 << 16
-# Fingerprints under one variant that are compared with each other.
-COMPARED = 32
+# Fingerprints under one variant that are compared with each other: a single pair, so that the
+# pairs never outgrow the fingerprints.
+COMPARED = 2
 
 
 def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
