@@ -7,14 +7,16 @@ over texts or words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts handled together by one step of a task; a longer single text forms its own slice.
-SLICE_BYTES = 2_000_000
+# Texts handled together by one step of a task; a longer single text forms its own slice. A step
+# needs some 20 times as much memory.
+SLICE_BYTES = 500_000
 
 _POWER_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _POWER_INVERSE = pow(_POWER_BASE, -1, 1 << 64)
@@ -47,21 +49,34 @@ _powers = {_POWER_BASE: np.ones(1, np.uint64), _POWER_INVERSE: np.ones(1, np.uin
 
 def _power_table(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        factors = np.full(max(n, 1 << 21), base, np.uint64)
+        factors = np.full(max(n, SLICE_BYTES), base, np.uint64)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
     return _powers[base][:n]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live as long as their executor and share its memory with the JVM, but the
+    allocators keep what a task has freed. Where the C library can't trim, it keeps it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges [start, end) of ``column`` whose texts together stay below ``limit``
-    bytes, or hold one longer text."""
+    bytes, or hold one longer text. After the last, freed memory is released."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start, n, done = 0, len(sizes), 0
     while start < n:
         end = max(start + 1, int(np.searchsorted(sizes, done + limit, side="right")))
         yield start, end
         start, done = end, int(sizes[end - 1])
+    release_memory()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordkit.llm.arrow_text import flat_bytes, slices
+from recordkit.llm.arrow_text import flat_bytes, release_memory, slices
 
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -41,7 +41,7 @@ class Vocabulary:
     which costs time and changes no result.
     """
 
-    def __init__(self, source: str, cached_pieces: int = 600_000):
+    def __init__(self, source: str, cached_pieces: int = 200_000):
         spec = json.loads(source)
         model = spec["model"]
         ids: dict[str, int] = model["vocab"]
@@ -187,6 +187,8 @@ def tokenize(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
                     [batch.column("id")[a:b],
                      pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
                      bpe.decode(ids, offsets)], ["id", "token_ids", "decoded"])
+        del bpe
+        release_memory()
 
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(run, f"id {id_type}, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)

@@ -5,6 +5,8 @@ import itertools
 import os
 import random
 import re
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 
@@ -14,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from recordkit.llm.arrow_text import shingle_sets, slices
 from recordkit.llm.bpe import tokenize
 from recordkit.llm.exact_dedup import BASES, MODULI, _describe, combine, exact_duplicates, fingerprints, without_duplicates
 from recordkit.llm.jaccard_join import jaccard_groups, without_near_duplicates
@@ -137,6 +140,42 @@ def test_a_very_long_text_needs_a_few_times_its_size():
     assert found[1]["text_sha256"] == hashlib.sha256().hexdigest()
 
 
+def test_memory_for_many_texts_is_that_of_a_slice():
+    rng = random.Random(8)
+    column = pa.array([" ".join(prose(rng, 400)) for _ in range(2000)])
+    assert column.nbytes > 4_000_000
+    tracemalloc.start()
+    try:
+        sets = [len(shingle_sets(column[a:b], 5)[1]) - 1 for a, b in slices(column)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sets) == 2000
+    assert peak < 25_000_000
+
+
+def test_worker_returns_the_memory_of_a_finished_batch():
+    """In a process of its own, as others' memory would count too."""
+    code = """if True:
+        import re
+        import numpy as np, pyarrow as pa
+        from recordkit.llm.arrow_text import slices
+
+        def held():
+            return int(re.search(r"VmRSS:\\s+(\\d+)", open("/proc/self/status").read())[1]) // 1024
+
+        column = pa.array(["a b"])
+        before = held()
+        parts = [np.ones(12_000) for _ in range(1500)]  # 144 MB in pieces that the allocator keeps
+        last = np.ones(12_000)
+        del parts
+        list(slices(column))
+        print(held() - before)
+    """
+    grown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout
+    assert int(grown) < 30
+
+
 def test_filters_keep_columns_and_one_row_of_each_group(spark):
     long = " ".join(f"w{i}" for i in range(100))
     rows = texts(spark, [(1, "a b"), (2, "A b"), (2, "A b"), (3, None), (4, ""), (None, "c"), (5, long), (6, long + " z")])

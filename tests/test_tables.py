@@ -2,6 +2,8 @@
 
 import time
 
+import pyarrow as pa
+
 from recordkit.sources.tables import SHUFFLE_CLEANUP, materialize
 
 
@@ -20,3 +22,17 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert shuffles() <= before
     assert table.count() == 1000
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_stored_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    setting = spark.conf.get(key)
+    rows = spark.range(0, 5000, 1, 1).selectExpr("repeat('x', 3000) AS text")
+    found = materialize(rows.mapInArrow(sizes, "n long, size long"), "batches").collect()
+    assert sum(r["n"] for r in found) == 5000
+    assert max(r["size"] for r in found) < 5_000_000
+    assert spark.conf.get(key) == setting
