grade_ingest_merge: a batch reads only the current blocks it changes

Symptom: every monthly batch read the whole history of the grade table again, so a load of many months read more with each one.
Evidence: for 2,561,375 delivered lines in five months the query read 22,927,765 rows. The merge's scan had no partition filter, because Spark found the wanted blocks in cached rows, and lines were parsed twice where two stages filled that cache at once. The final read also opened blocks that later batches had replaced.
Fix: the short list of blocks that a batch touches is stored first, and batch and block are compared as one value, so that the scan opens exactly the current version of each block.
Effect: at 1 GB of input CPU 1147 -> 1062 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 7.74 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4746 -> 4095 s, shuffle 12.91 -> 12.91 GB, spill 0.00 -> 0.00 GB, read 79.56 -> 46.37 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1158 -> 1131 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 7.74 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -31,7 +31,7 @@ from recordkit.operators.projection import with_fields
 from recordkit.operators.validation import reject_reason
 from recordkit.plans.sql import GRADE_FIELDS_CTE
 from recordkit.session import new_output_dir
-from recordkit.sources.tables import read_if_exists, read_table
+from recordkit.sources.tables import materialize, read_if_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +75,17 @@ def new_deliveries(lines: DataFrame, commits: DataFrame) -> DataFrame:
 
 def _current_rows(spark: SparkSession, target: str, blocks: DataFrame) -> DataFrame | None:
     """Rows of the table in ``blocks`` ([batch, block]; one row per million line_ids, so it
-    can be broadcast); the scan opens only those partitions."""
+    can be broadcast); the scan opens only those partitions.
+
+    Batch and block are compared as one value: as two, the scan would also open blocks that a
+    later batch has replaced.
+    """
     table = read_if_exists(spark, target)
     if table is None:
         return None
-    return table.join(F.broadcast(blocks.where("block > -9223372036854775808")), ["batch", "block"])
+    wanted = blocks.where("block > -9223372036854775808").select(F.struct("batch", "block").alias("part"))
+    part = F.struct("batch", F.col("block").cast("bigint").alias("block"))
+    return table.join(F.broadcast(wanted), part == F.col("part"))
 
 
 def _latest_blocks(commits: DataFrame) -> DataFrame:
@@ -93,7 +99,8 @@ def merge_batch(spark: SparkSession, batch_lines: DataFrame, batch: int, target:
     try:
         rows = classified.where(F.col("reason").isNull()).select(
             *TARGET_COLUMNS[:-1], F.col("arrived_at").alias("first_arrived_at"))
-        touched = rows.select(_block("line_id")).distinct()
+        # Stored, as Spark doesn't limit a scan to partitions that it finds in cached rows.
+        touched = materialize(rows.select(_block("line_id")).distinct(), "grade_blocks")
         latest = _latest_blocks(_committed(spark, commits))
         existing = _current_rows(spark, target, latest.join(F.broadcast(touched), "block"))
         if existing is not None:

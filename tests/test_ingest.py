@@ -86,6 +86,21 @@ def test_a_batch_writes_one_file_per_block(spark, lines, tmp_path):
     assert "dynamicpruning" in plan
 
 
+def test_replaced_blocks_are_not_opened(spark, tmp_path):
+    paths = [str(tmp_path / n) for n in ("t", "q", "c")]
+
+    def load(line_ids, month):
+        rows = [(i, "a", 1, "s1\tAl\tc1\t90", W, datetime(2026, month, 2)) for i in line_ids]
+        ingest.ingest_grade_lines(spark, spark.createDataFrame(rows, SCHEMA), *paths)
+
+    load([1, 2_000_000], 9)
+    load([2_000_001], 10)
+    replaced, = (tmp_path / "t/batch=0/block=1").glob("*.parquet")
+    replaced.write_bytes(b"damaged for this test")
+    load([2], 11)
+    assert {r[0] for r in state(spark, paths)[0]} == {1, 2, 2_000_000, 2_000_001}
+
+
 def test_a_batch_scans_only_its_month(spark, lines, tmp_path):
     lines.write.parquet(str(tmp_path / "lines"))
     due = ingest._arrived_in(spark.read.parquet(str(tmp_path / "lines")), datetime(2026, 10, 1))
