grade_secondary_sort_job: typed fields and shards are stored with the judged lines

Symptom: the shard hash and the typed fields of every line were computed three times: to find the sort ranges, to sort and to return the rows.
Evidence: for 2,561,375 delivered lines the query read 15,368,250 rows, and each of these three scans took about as much CPU time as splitting all lines. One more scan only counted the lines.
Fix: fields and shard are worked out where the lines are split and judged, and stored with them. Only rejected lines keep their text, and the lines are counted while they are stored.
Effect: at 1 GB of input CPU 815 -> 650 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.39 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 3612 -> 2758 s, shuffle 7.08 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 26.89 -> 14.51 GB, longest task 106 -> 108 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 848 -> 657 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.39 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -25,6 +25,7 @@ def secondary_sort(
     n: int = 2,
     shard_col: str = "shard",
     files_per_shard: int = 1,
+    sharded: bool = False,
 ) -> DataFrame:
     """Rows laid out by shard, each shard sorted by ``key`` (binary string order) then
     ``then_by``, all ascending.
@@ -37,15 +38,18 @@ def secondary_sort(
     part files whose concatenation in part-number order is the shard's order. With
     ``n=1`` the output is one global order from a parallel range-partitioned sort. The
     order is physical, so this must be the last step before a sink.
+
+    With ``sharded``, ``shard_col`` already holds the shards of :func:`shard_by_key`.
     """
     then_by = list(then_by or [])
     if n == 1:
         return df.withColumn(shard_col, F.lit(0)).orderBy(key, *then_by)
-    sharded = shard_by_key(df, key, n, shard_col)
+    if not sharded:
+        df = shard_by_key(df, key, n, shard_col)
     if files_per_shard > 1:
-        return sharded.repartitionByRange(n * files_per_shard, shard_col, key, *then_by) \
+        return df.repartitionByRange(n * files_per_shard, shard_col, key, *then_by) \
             .sortWithinPartitions(shard_col, key, *then_by)
-    return sharded.repartitionById(n, F.col(shard_col)).sortWithinPartitions(
+    return df.repartitionById(n, F.col(shard_col)).sortWithinPartitions(
         shard_col, key, *then_by
     )
 

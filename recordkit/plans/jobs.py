@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions.fields import field as field_at
@@ -129,18 +129,29 @@ def classified_grade_lines(lines: DataFrame) -> DataFrame:
 def accepted_grade_lines(lines: DataFrame) -> DataFrame:
     """Grade lines with exactly four fields and a valid score, typed, with the score
     also kept as written (``score_text``, e.g. '+085')."""
-    return _typed_grades(with_fields(lines, "line", keep=["line_id"], name="_f"))
+    staged = with_fields(lines, "line", keep=["line_id"], name="_f")
+    return staged.where(F.size("_f") == 4).select("line_id", *_typed_fields()).where(F.col("score").isNotNull())
 
 
-def _typed_grades(staged: DataFrame) -> DataFrame:
-    return staged.where(F.size("_f") == 4).select(
-        "line_id",
+def _typed_fields() -> list[Column]:
+    return [
         field_at("_f", 0).alias("student_id"),
         field_at("_f", 1).alias("name"),
         field_at("_f", 2).alias("class_name"),
         field_at("_f", 3).alias("score_text"),
         strict_int(field_at("_f", 3)).alias("score"),
-    ).where(F.col("score").isNotNull())
+    ]
+
+
+def _sharded_grade_lines(lines: DataFrame, shards: int) -> DataFrame:
+    """[line_id, reason, n_fields, line] of every grade line, with the typed fields and the
+    shard of accepted ones; only rejected ones keep their ``line``."""
+    accepted = F.col("reason").isNull()
+    judged = classified_grade_lines(lines).select(
+        "line_id", "reason", F.size("_f").cast("int").alias("n_fields"),
+        F.when(~accepted, F.col("line")).alias("line"), F.when(accepted, F.col("_f")).alias("_f"))
+    typed = judged.select("line_id", "reason", "n_fields", "line", *_typed_fields())
+    return shard_by_key(typed, "student_id", shards)
 
 
 def run_secondary_sort(
@@ -165,13 +176,18 @@ def run_secondary_sort(
     if with_positions and files_per_shard != 1:
         raise ValueError("positions are numbered within one file per shard")
     require_new(spark, out, rejects_out)
-    # Each line is split and judged once; the sort, the rejects and the result read that.
-    classified = materialize(classified_grade_lines(lines), "grade_lines")
-    accepted = _typed_grades(classified.where(F.col("reason").isNull()))
+    # Each line is split, judged and given its shard once; the sort, the rejects and the
+    # result read that.
+    written_lines = Observation()
+    classified = materialize(
+        _sharded_grade_lines(lines, shards).observe(written_lines, F.count(F.lit(1)).alias("n")), "grade_lines")
+    accepted = classified.where(F.col("reason").isNull()).drop("reason", "n_fields", "line")
     ranges = files_per_shard
     if shards > 1 and files_per_shard == 1:
-        ranges = max(1, math.ceil(classified.count() / (shards * SORTED_ROWS)))
-    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards, files_per_shard=ranges)
+        # Lines of a repeated task count twice, which gives more ranges and the same files.
+        ranges = max(1, math.ceil(written_lines.get["n"] / (shards * SORTED_ROWS)))
+    ordered = secondary_sort(accepted, "student_id", list(then_by), n=shards, files_per_shard=ranges,
+                             sharded=True)
     written = ["student_id", "name", "class_name", "score_text"]
     if ranges > files_per_shard:
         ordered = write_sorted_ranges(ordered, out, written, shards)
@@ -181,14 +197,14 @@ def run_secondary_sort(
         write_sharded_lines(ordered, out, written)
     if rejects_out is not None:
         rejected = classified.where(F.col("reason").isNotNull()).select(
-            "line_id", "line", F.size("_f").cast("int").alias("n_fields"), "reason")
+            "line_id", "line", "n_fields", "reason")
         rejected.write.mode("errorifexists").parquet(rejects_out)
     cols = ["line_id", "shard", "student_id", "name", "class_name", "score_text", "score"]
     if with_positions:
         result = ordered.select(*cols, "pos")
     else:
         # The rows do not depend on their order, so reading them needs no sort.
-        result = shard_by_key(accepted, "student_id", shards).select(*cols)
+        result = accepted.select(*cols)
     return JobRun(result, out, {"rejects": rejects_out})
 
 

@@ -120,3 +120,28 @@ def test_large_shards_are_sorted_in_ranges_and_written_as_one_file(spark, tmp_pa
         placed = sorted((r for r in result if r["shard"] == shard), key=lambda r: r["pos"])
         assert [r["pos"] for r in placed] == list(range(1, len(rows) + 1))
         assert [[r["student_id"], r["name"], r["class_name"], r["score_text"]] for r in placed] == rows
+
+
+def test_shards_are_worked_out_once_for_the_files_and_the_result(spark, tmp_path):
+    # Made up for this test.
+    ids = ["s1", "s1", "", "a student id of more than sixteen characters", "😀x"]
+    rejected = [None, "", "no fields but more than sixteen characters", "s2\tB\tc1\tx", "s2\tB\tc1\t1\tmore"]
+    lines = [(None if i == 0 else i, f"{s}\tA\tc1\t+07") for i, s in enumerate(ids)] + [(9, r) for r in rejected]
+    df = spark.createDataFrame(lines, "line_id long, line string")
+    run = jobs.run_secondary_sort(spark, df, str(tmp_path / "out"), rejects_out=str(tmp_path / "rejects"))
+    got = [tuple(r) for r in run.result.collect()]
+    want = [(None if i == 0 else i, java_hash(s) % 2, s, "A", "c1", "+07", 7) for i, s in enumerate(ids)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert {(r["line"], r["n_fields"], r["reason"]) for r in rejects.collect()} == {
+        (None, 0, "fields"), ("", 1, "fields"), (rejected[2], 1, "fields"), (rejected[3], 4, "score"),
+        (rejected[4], 5, "fields")}
+    assert "ascii(" not in run.result._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("shards", [1, 2])
+def test_secondary_sort_of_no_lines(spark, tmp_path, shards):
+    none = spark.createDataFrame([], "line_id long, line string")
+    assert jobs.run_secondary_sort(spark, none, str(tmp_path / "out"), shards=shards).result.count() == 0
+    stored = spark.range(3).selectExpr("id AS line_id", "'x' AS line").where("false")
+    assert jobs.run_secondary_sort(spark, stored, str(tmp_path / "out2"), shards=shards).result.count() == 0
